@@ -57,7 +57,11 @@ def rank_by_uniform(df: DataFrame, group_cols: list[str], u_col: str, tie_col: s
     return ranked.drop("_slice", "_offset")
 
 
-def dense_codes(values: DataFrame, key_col: str, value_col: str, partitions: int = 64,
+def _default_partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def dense_codes(values: DataFrame, key_col: str, value_col: str, partitions: int | None = None,
                 code_col: str = "code", distinct_input: bool = False) -> DataFrame:
     """1-based code of each distinct ``value_col`` within ``key_col``, in sorted order.
 
@@ -66,6 +70,7 @@ def dense_codes(values: DataFrame, key_col: str, value_col: str, partitions: int
     ``distinct_input`` the rows are already one per value and keep their columns.
     """
     spark = values.sparkSession
+    partitions = partitions or _default_partitions(spark)
     if distinct_input:
         distinct = values.where(F.col(value_col).isNotNull())
     else:
@@ -84,12 +89,13 @@ def dense_codes(values: DataFrame, key_col: str, value_col: str, partitions: int
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
-                 descending: bool = False, partitions: int = 64) -> DataFrame:
+                 descending: bool = False, partitions: int | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` within groups, by ``order_col``.
 
     ``order_col`` should be unique within a group (aggregate ties first).
     """
     spark = df.sparkSession
+    partitions = partitions or _default_partitions(spark)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     ranged = cut_lineage(df.repartitionByRange(partitions, *[F.col(c) for c in group_cols], order)
                          .withColumn("_pid", F.spark_partition_id()))

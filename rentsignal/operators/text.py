@@ -187,3 +187,25 @@ def lexicon_sentiment(listings: DataFrame, lexicon: DataFrame, text_col: str = "
     matched = words.join(lex, "word", "left")
     aggs = [F.count_if(F.col("category") == c).cast("int").alias(f"senti_{c}") for c in SENTIMENT_CATEGORIES]
     return matched.groupBy(*keep).agg(*aggs)
+
+
+def lexicon_sets(lexicon: DataFrame, max_rows: int = 1_000_000) -> dict[str, list[str]]:
+    """Word lists per category of a (bounded) lexicon table, for use in projections."""
+    rows = lexicon.select("word", "category").distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lexicon larger than {max_rows} rows")
+    sets: dict[str, list[str]] = {c: [] for c in SENTIMENT_CATEGORIES}
+    for r in rows:
+        if r.category in sets and r.word is not None:
+            sets[r.category].append(r.word)
+    return {c: sorted(ws) for c, ws in sets.items()}
+
+
+def sentiment_columns(text: F.Column, sets: dict[str, list[str]]) -> list[F.Column]:
+    """The ``senti_<category>`` counts of ``lexicon_sentiment`` as row expressions."""
+    words = lexicon_words(text)
+    cols = []
+    for c in SENTIMENT_CATEGORIES:
+        lit = F.array(*[F.lit(w) for w in sets.get(c, [])]).cast("array<string>")
+        cols.append(F.size(F.array_intersect(words, lit)).cast("int").alias(f"senti_{c}"))
+    return cols
