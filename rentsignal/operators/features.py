@@ -179,13 +179,18 @@ def extended_columns(stop_words: list[str], words: list[str]) -> dict[str, F.Col
 
 
 def extended_feature_table(listings: DataFrame, codes: DataFrame, stop_words: list[str],
-                           words: list[str], labelled: bool = True, unseen: int | None = 0) -> DataFrame:
-    """Codes for ids and addresses, ratios, per-room prices and log transforms."""
+                           words: list[str], labelled: bool = True, unseen: int | None = 0,
+                           carry: tuple[str, ...] = ()) -> DataFrame:
+    """Codes for ids and addresses, ratios, per-room prices and log transforms.
+
+    ``carry`` names extra input columns kept at the end (such as the origin of
+    a streamed row).
+    """
     c = extended_columns(stop_words, words)
-    keep = ["listing_id", "bathrooms", "bedrooms", *CODED_COLUMNS]
+    keep = ["listing_id", "bathrooms", "bedrooms", *CODED_COLUMNS, *carry]
     if labelled:
         keep.append("interest_level")
     rows = listings.select(*keep, *[v.alias(k) for k, v in c.items()])
     coded = apply_codes(rows, codes, unseen=unseen)
     cols = [x for x in EXTENDED_COLUMNS if labelled or x != "interest_level"]
-    return coded.select(*cols)
+    return coded.select(*cols, *carry)

@@ -221,3 +221,33 @@ def pairwise_auc(df: DataFrame, features: list[str], label: str = "interest_leve
     out = per.select(F.col("column_name").alias("feature"), *cols)
     mean = sum(F.col(f"auc_{a}_{b}") for a, b in pairs) / len(pairs)
     return out.withColumn("auc", mean)
+
+
+def feature_roles(df: DataFrame, max_levels: int = 10) -> DataFrame:
+    """Role of each column by its exact distinct non-null values.
+
+    ``bin``: exactly two numeric values summing to 1 (booleans count as 0/1);
+    ``factor``: at least 3 and fewer than ``max_levels`` values; otherwise ``num``.
+    """
+    aggs = []
+    numeric = {}
+    for c in df.columns:
+        dt = df.schema[c].dataType
+        is_num = isinstance(dt, (T.NumericType, T.BooleanType))
+        numeric[c] = is_num
+        col = F.col(f"`{c}`").cast("double") if is_num else F.col(f"`{c}`")
+        aggs.append(F.count_distinct(col).alias(f"d_{c}"))
+        if is_num:
+            aggs += [F.min(col).alias(f"lo_{c}"), F.max(col).alias(f"hi_{c}")]
+    row = df.agg(*aggs).first()
+    out = []
+    for c in df.columns:
+        d = int(row[f"d_{c}"])
+        if d == 2 and numeric[c] and abs(row[f"lo_{c}"] + row[f"hi_{c}"] - 1.0) < 1e-12:
+            role = "bin"
+        elif 3 <= d < max_levels:
+            role = "factor"
+        else:
+            role = "num"
+        out.append((c, d, role))
+    return df.sparkSession.createDataFrame(out, "column_name string, distinct_count bigint, role string")

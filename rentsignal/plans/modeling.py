@@ -41,14 +41,15 @@ def amenity_names(words: list[str]) -> list[str]:
 
 
 def feature_frame(ctx: Context, listings: DataFrame, extended: bool = True, sentiment: bool = False,
-                  term_idf: dict[str, float] | None = None, labelled: bool = True) -> DataFrame:
+                  term_idf: dict[str, float] | None = None, labelled: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """listing_id, label columns and numeric model features, in one projection."""
     words = ctx.amenity_words
     cols = (feat.extended_columns(ctx.general_stop_words, words) if extended
             else feat._common_features(ctx.general_stop_words, words))
     if not extended:
         cols = dict(cols, price=F.col("price"))
-    keep = ["listing_id"] + (["interest_level"] if labelled else [])
+    keep = ["listing_id"] + (["interest_level"] if labelled else []) + list(carry)
     exprs = [F.col(k).alias(k) for k in keep]
     raw = {"bathrooms": F.col("bathrooms"), "bedrooms": F.col("bedrooms").cast("double")}
     numeric = EXTENDED_NUMERIC if extended else BASELINE_NUMERIC

@@ -126,3 +126,8 @@ SELECT g.interest_level, g.weekend, count(f.weekend) AS n
 FROM grid g LEFT JOIN flagged f ON f.interest_level = g.interest_level AND f.weekend = g.weekend
 GROUP BY 1, 2
 """
+
+
+def feature_roles(spark: SparkSession, data_dir: str, max_levels: int = 10) -> DataFrame:
+    ext = Context(spark, data_dir).extended
+    return prof.feature_roles(ext.drop("listing_id", "amenities"), max_levels)

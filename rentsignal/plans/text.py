@@ -127,3 +127,33 @@ def test_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return T.lexicon_sentiment(ctx.listings, ctx.table("sentiment_lexicon"))
+
+
+def description_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Principal components of the class-term TF-IDF columns (centred, covariance over N).
+
+    Spark's PCA computes the covariance with one distributed pass; the
+    eigenvalues are its explained-variance shares times the total population
+    variance, which is a second single-pass aggregation.
+    """
+    from pyspark.ml.feature import PCA, VectorAssembler
+
+    m = text_model(spark, data_dir)
+    idf = m.class_idf()
+    terms = sorted(idf)
+    wide = cut_lineage(T.tfidf_wide(m.descriptions, idf, ["listing_id"], prefix=""))
+    total = wide.agg(*[F.var_pop(F.col(f"`{t}`")).alias(f"v{i}") for i, t in enumerate(terms)]).first()
+    total_var = float(sum(v or 0.0 for v in total))
+    vec = VectorAssembler(inputCols=terms, outputCol="v").transform(wide)
+    k = min(k, len(terms))
+    model = PCA(k=k, inputCol="v", outputCol="pc").fit(vec)
+    loadings = model.pc.toArray()
+    shares = model.explainedVariance.toArray()
+    rows = []
+    for j in range(k):
+        col = loadings[:, j]
+        if col[abs(col).argmax()] < 0:
+            col = -col
+        for t, w in zip(terms, col):
+            rows.append((j + 1, t, float(shares[j] * total_var), float(shares[j]), float(w)))
+    return spark.createDataFrame(rows, "component int, term string, variance double, share double, loading double")

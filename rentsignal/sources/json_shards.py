@@ -71,7 +71,8 @@ def keep_first_delivery(rows: DataFrame, payload: list[str] | None = None) -> Da
     """
     payload = payload or [c for c in rows.columns if c not in ("listing_id", "file_name", "row_key_num")]
     best = rows.groupBy("listing_id").agg(
-        F.min(F.struct("file_name", "row_key_num", *payload)).alias("r"))
+        F.min_by(F.struct("file_name", "row_key_num", *payload),
+                 F.struct("file_name", "row_key_num")).alias("r"))
     return best.select("listing_id", "r.*")
 
 
