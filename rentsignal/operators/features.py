@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rows as R
 from ..functions.tags import normalize_tags, tag_tokens
-from ..functions.text import clean_text, strip_html, word_count
+from ..functions.text import clean_text, lexicon_words, space_terms, strip_html, word_count
 from ..sources.tables import checked_broadcast
 from .ranking import dense_codes
 
@@ -63,9 +63,8 @@ def _equals(word: str):
     return lambda t: t == F.lit(word)
 
 
-def amenity_counts(features: F.Column, words: list[str]) -> F.Column:
-    """map<word, count> of the fitted words in a listing's normalised tags."""
-    tokens = tag_tokens(normalize_tags(features))
+def amenity_counts(tokens: F.Column, words: list[str]) -> F.Column:
+    """map<word, count> of the fitted words among a listing's tag tokens."""
     counts = [F.size(F.filter(tokens, _equals(w))).cast("int") for w in words]
     if not words:
         return F.create_map().cast("map<string,int>")
@@ -93,7 +92,26 @@ def description_table(listings: DataFrame, stop_words: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- row features
 
+def stage_inputs(listings: DataFrame, stop_words: list[str], terms: bool = False,
+                 lexicon: bool = False) -> DataFrame:
+    """Adds the per-row intermediates that several features read.
+
+    ``_tokens`` (tag words) and ``_clean`` (cleaned description) are computed
+    once per row as their own columns; because later projections reference
+    them many times, the optimizer keeps them as separate projections instead
+    of inlining the regular expressions into every feature.
+    """
+    out = (listings.withColumn("_tokens", tag_tokens(normalize_tags(F.col("features"))))
+           .withColumn("_clean", description_columns(F.col("description"), stop_words)["clean_des"]))
+    if terms:
+        out = out.withColumn("_terms", space_terms(F.col("_clean")))
+    if lexicon:
+        out = out.withColumn("_lexwords", lexicon_words(F.col("description")))
+    return out
+
+
 def _common_features(stop_words: list[str], words: list[str]) -> dict[str, F.Column]:
+    """Feature expressions over a frame prepared by ``stage_inputs``."""
     ts = F.col("created")
     hour = F.hour(ts)
     return {
@@ -101,18 +119,18 @@ def _common_features(stop_words: list[str], words: list[str]) -> dict[str, F.Col
         "created_hour": hour,
         "weekend": R.weekend(ts),
         "time_ofday": R.time_of_day(hour),
-        "clean_wordcount": description_columns(F.col("description"), stop_words)["clean_wordcount"],
+        "clean_wordcount": word_count(F.col("_clean")),
         "numPh": R.list_length(F.col("photos")),
         "numFeat": R.list_length(F.col("features")),
         "distance_city": R.distance_to(F.col("latitude"), F.col("longitude")),
-        "amenities": amenity_counts(F.col("features"), words),
+        "amenities": amenity_counts(F.col("_tokens"), words),
     }
 
 
 def baseline_feature_table(listings: DataFrame, stop_words: list[str], words: list[str]) -> DataFrame:
     """Dates, time of day, counts, distance, word count and amenity counts per listing."""
     c = _common_features(stop_words, words)
-    out = listings.select(
+    out = stage_inputs(listings, stop_words).select(
         "listing_id", "bedrooms", "bathrooms", "price", "interest_level",
         R.label_code(F.col("interest_level")).alias("interest_level_num"),
         *[v.alias(k) for k, v in c.items()])
@@ -190,7 +208,7 @@ def extended_feature_table(listings: DataFrame, codes: DataFrame, stop_words: li
     keep = ["listing_id", "bathrooms", "bedrooms", *CODED_COLUMNS, *carry]
     if labelled:
         keep.append("interest_level")
-    rows = listings.select(*keep, *[v.alias(k) for k, v in c.items()])
+    rows = stage_inputs(listings, stop_words).select(*keep, *[v.alias(k) for k, v in c.items()])
     coded = apply_codes(rows, codes, unseen=unseen)
     cols = [x for x in EXTENDED_COLUMNS if labelled or x != "interest_level"]
     return coded.select(*cols, *carry)

@@ -137,9 +137,8 @@ def unshared_term_totals(totals: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ features by projection
 
-def tfidf_columns(clean_des: F.Column, idf: dict[str, float], prefix: str = "") -> list[F.Column]:
-    """One tf * idf column per vocabulary term, computed from the row's own text."""
-    terms = space_terms(clean_des)
+def tfidf_columns(terms: F.Column, idf: dict[str, float], prefix: str = "") -> list[F.Column]:
+    """One tf * idf column per vocabulary term, from the row's array of cleaned terms."""
     cols = []
     for term in sorted(idf):
         tf = F.size(F.filter(terms, _equals(term)))
@@ -157,8 +156,9 @@ def tfidf_long(descriptions: DataFrame, idf: dict[str, float], labelled: bool =
     if not terms:
         schema = "listing_id bigint, interest_level string, interest_Nbr int, term string, tfidf double"
         return descriptions.sparkSession.createDataFrame([], schema)
-    wide = descriptions.select("listing_id", *(["interest_level"] if labelled else []),
-                               F.array(*tfidf_columns(F.col("clean_des"), idf)).alias("_w"))
+    staged = descriptions.withColumn("_terms", space_terms(F.col("clean_des")))
+    wide = staged.select("listing_id", *(["interest_level"] if labelled else []),
+                         F.array(*tfidf_columns(F.col("_terms"), idf)).alias("_w"))
     pairs = F.arrays_zip(F.array(*[F.lit(t) for t in terms]).alias("term"), F.col("_w").alias("tfidf"))
     out = wide.select("*", F.inline(pairs))
     if labelled:
@@ -169,7 +169,8 @@ def tfidf_long(descriptions: DataFrame, idf: dict[str, float], labelled: bool =
 
 
 def tfidf_wide(descriptions: DataFrame, idf: dict[str, float], keep: list[str], prefix: str = "term_") -> DataFrame:
-    return descriptions.select(*keep, *tfidf_columns(F.col("clean_des"), idf, prefix))
+    staged = descriptions.withColumn("_terms", space_terms(F.col("clean_des")))
+    return staged.select(*keep, *tfidf_columns(F.col("_terms"), idf, prefix))
 
 
 # ------------------------------------------------------------ lexicon sentiment
@@ -201,9 +202,8 @@ def lexicon_sets(lexicon: DataFrame, max_rows: int = 1_000_000) -> dict[str, lis
     return {c: sorted(ws) for c, ws in sets.items()}
 
 
-def sentiment_columns(text: F.Column, sets: dict[str, list[str]]) -> list[F.Column]:
-    """The ``senti_<category>`` counts of ``lexicon_sentiment`` as row expressions."""
-    words = lexicon_words(text)
+def sentiment_columns(words: F.Column, sets: dict[str, list[str]]) -> list[F.Column]:
+    """The ``senti_<category>`` counts of ``lexicon_sentiment`` from a row's distinct words."""
     cols = []
     for c in SENTIMENT_CATEGORIES:
         lit = F.array(*[F.lit(w) for w in sets.get(c, [])]).cast("array<string>")

@@ -60,11 +60,11 @@ def feature_frame(ctx: Context, listings: DataFrame, extended: bool = True, sent
     exprs += [amen[w].cast("double").alias(a) for w, a in zip(words, amenity_names(words))]
     exprs.append(cols["time_ofday"].alias("time_ofday"))
     if sentiment:
-        exprs += T.sentiment_columns(F.col("description"), ctx_lexicon(ctx))
+        exprs += T.sentiment_columns(F.col("_lexwords"), ctx_lexicon(ctx))
     if term_idf:
-        clean = feat.description_columns(F.col("description"), ctx.general_stop_words)["clean_des"]
-        exprs += T.tfidf_columns(clean, term_idf, prefix="term_")
-    return listings.select(*exprs)
+        exprs += T.tfidf_columns(F.col("_terms"), term_idf, prefix="term_")
+    staged = feat.stage_inputs(listings, ctx.general_stop_words, terms=bool(term_idf), lexicon=sentiment)
+    return staged.select(*exprs)
 
 
 def ctx_lexicon(ctx: Context) -> dict[str, list[str]]:
@@ -274,13 +274,13 @@ def sweep_term_cutoff(spark: SparkSession, data_dir: str,
                       cutoffs=(0.10, 0.15, 0.20, 0.25, 0.30, 0.35)) -> DataFrame:
     ctx = Context(spark, data_dir)
     tm = TextModel(ctx)
-    folds = stratified_folds(ctx.listings.select("listing_id", "interest_level", "description"))
+    folds = stratified_folds(ctx.listings.select("listing_id", "interest_level", "description", "features"))
     rows = []
     for pct in cutoffs:
         idf = tm.class_idf(pct)
-        clean = feat.description_columns(F.col("description"), ctx.general_stop_words)["clean_des"]
-        frame = cut_lineage(L.with_label(folds.select("listing_id", "interest_level", "fold",
-                                                      *T.tfidf_columns(clean, idf, prefix="term_")),
+        staged = feat.stage_inputs(folds, ctx.general_stop_words, terms=True)
+        frame = cut_lineage(L.with_label(staged.select("listing_id", "interest_level", "fold",
+                                                       *T.tfidf_columns(F.col("_terms"), idf, prefix="term_")),
                                          "interest_level", CLASSES))
         names = [f"term_{t}" for t in sorted(idf)]
         res = L.cross_validated_accuracy(frame, names, CLASSES) if names else []
