@@ -14,3 +14,11 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (the per-partition steps of trees and
+# boosting) are shipped by value, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

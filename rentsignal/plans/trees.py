@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.rows import CLASSES, CLASSES_ALPHA, DEFAULT_SEED
 from ..operators import logit as L
 from ..operators import metrics as M
+from ..operators import ctree as CT
 from ..operators import trees as TR
 from ..operators.sampling import stratified_folds, stratified_split
 from ..session import cut_lineage
@@ -186,3 +187,16 @@ def cart_complexity_table(spark: SparkSession, data_dir: str, folds: int = 10) -
         rows.append((float(cp), int(nsplit), float(rel), errors[i] / root_err,
                      math.sqrt(n * p * (1 - p)) / root_err))
     return spark.createDataFrame(rows, "cp double, nsplit int, rel_error double, xerror double, xstd double")
+
+
+# ------------------------------------------------------------------ conditional inference tree
+
+def train_eval_conditional_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significance-tested tree on the extended features, reported on the hold-out rows."""
+    run = CartRun(spark, data_dir)
+    data = run.data.drop("features")
+    tree = CT.fit(data.where("is_train"), run.features, "label", len(CLASSES))
+    names = F.array(*[F.lit(c) for c in CLASSES])
+    pred = data.where(~F.col("is_train")).select(
+        "interest_level", names[CT.predict_expression(tree)].alias("predicted"))
+    return M.confusion_report(pred, "predicted", "interest_level", CLASSES)
