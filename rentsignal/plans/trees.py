@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import statistics
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,12 @@ from .modeling import TIME_LEVELS, amenity_names, feature_frame
 FOREST_TREES = 150
 CART_CP = 0.001
 
+# the tuning grid: forest sizes and features tried per split; repeats of stratified k-fold
+GRID_TREES = (150, 600)
+GRID_FEATURES = (2, 4, 6, 8)
+GRID_REPEATS = 3
+GRID_FOLDS = 5
+
 
 def _time_index() -> F.Column:
     return (F.array_position(F.array(*[F.lit(t) for t in TIME_LEVELS]), F.col("time_ofday")) - 1).cast("double")
@@ -200,3 +208,47 @@ def train_eval_conditional_tree(spark: SparkSession, data_dir: str) -> DataFrame
     pred = data.where(~F.col("is_train")).select(
         "interest_level", names[CT.predict_expression(tree)].alias("predicted"))
     return M.confusion_report(pred, "predicted", "interest_level", CLASSES)
+
+
+# ------------------------------------------------------------------ forest tuning
+
+def grid_search_forest(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Repeated stratified cross-validation of forest size and features per split.
+
+    Training rows of the split get one fold column per repeat, each from its own
+    seed. For each repeat, fold and features-per-split one forest of the largest
+    size is fitted; a forest of fewer trees is its first trees (the members are
+    grown independently), so both sizes are scored in the same pass over the
+    held-out fold. Fits are independent and run ``parallelism`` at a time.
+    """
+    run = CartRun(spark, data_dir)
+    folded = run.data.where("is_train").drop("features")
+    for r in range(GRID_REPEATS):
+        folded = stratified_folds(folded, k=GRID_FOLDS, seed=DEFAULT_SEED + r, salt=f"repeat{r}") \
+            .withColumnRenamed("fold", f"fold{r}")
+    folded = cut_lineage(L.assemble(folded, run.features))
+    sizes = sorted(GRID_TREES)
+    tasks = [(r, f, m) for r in range(GRID_REPEATS) for f in range(1, GRID_FOLDS + 1) for m in GRID_FEATURES]
+
+    def one(task):
+        r, f, m = task
+        fold = F.col(f"fold{r}")
+        model = TR.fit_forest(folded.where(fold != f), trees=sizes[-1],
+                              seed=DEFAULT_SEED + 1000 * r + f, subset=str(m))
+        voted = TR.tree_votes(model, folded.where(fold == f), ["label"])
+        label = F.col("label").cast("int")
+        accs = voted.agg(*[F.avg((TR.majority(F.slice("votes", 1, t), len(CLASSES)) == label).cast("double"))
+                           .alias(f"t{t}") for t in sizes]).first()
+        return [(t, m, float(accs[f"t{t}"])) for t in sizes]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = [row for rows in pool.map(one, tasks) for row in rows]
+    rows = []
+    for t in sizes:
+        for m in GRID_FEATURES:
+            accs = [a for tt, mm, a in results if tt == t and mm == m]
+            rows.append([t, m, statistics.fmean(accs), statistics.stdev(accs)])
+    best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
+    return spark.createDataFrame([(*r, r is best) for r in rows],
+                                 "trees int, features_per_split int, mean_accuracy double, "
+                                 "sd_accuracy double, best boolean")
