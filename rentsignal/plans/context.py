@@ -1,14 +1,21 @@
 """Shared inputs of the named queries: cleaned tables and fitted vocabularies.
 
-A ``Context`` reads a data folder once per query and memoises what is fitted
-from the labelled listings (stop words, amenity words, factor codes), so a
-query that needs several of them fits each only once.
+A ``Context`` reads a data folder and memoises what is fitted from the
+labelled listings (stop words, amenity words, factor codes), so a query that
+needs several of them fits each only once. The cleaned listing tables, the
+description table and the fitted word lists are also shared by every query of
+a session on the same folder: the tables are persisted (memory, spilling to
+disk) the first time they are used, so later queries skip intake, JSON parsing
+and text cleaning; a lost executor recomputes its blocks from the plan.
+``release_shared`` unpersists them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as feat
@@ -16,11 +23,36 @@ from ..sources import json_shards, train_feed
 from ..sources.tables import read_table, stop_word_list
 
 
+_SHARED: dict = {}
+
+
+def _shared(spark: SparkSession, data_dir: str, name: str, build: Callable):
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    if key not in _SHARED:
+        value = build()
+        if isinstance(value, DataFrame):
+            value = value.persist(StorageLevel.MEMORY_AND_DISK)
+        _SHARED[key] = value
+    return _SHARED[key]
+
+
+def release_shared(spark: SparkSession, data_dir: str | None = None) -> None:
+    """Unpersist and forget the shared tables of this session (of one folder, if given)."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SHARED if k[0] == app and (data_dir is None or k[1] == data_dir)]:
+        value = _SHARED.pop(key)
+        if isinstance(value, DataFrame):
+            value.unpersist()
+
+
 class Context:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def _shared(self, name: str, build: Callable):
+        return _shared(self.spark, self.data_dir, name, build)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -31,12 +63,13 @@ class Context:
     @cached_property
     def listings(self) -> DataFrame:
         """Clean labelled listings, one per listing_id."""
-        return train_feed.clean_listings(self.raw_listings)
+        return self._shared("listings", lambda: train_feed.clean_listings(self.raw_listings))
 
     @cached_property
     def test_listings(self) -> DataFrame:
         """Parsed unlabelled listings, one per listing_id."""
-        return json_shards.parse_listing_files(self.table("test_listing_files"))
+        return self._shared("test_listings",
+                            lambda: json_shards.parse_listing_files(self.table("test_listing_files")))
 
     @cached_property
     def stop_words_table(self) -> DataFrame:
@@ -44,11 +77,11 @@ class Context:
 
     @cached_property
     def general_stop_words(self) -> list[str]:
-        return stop_word_list(self.stop_words_table, "general")
+        return self._shared("general_stop_words", lambda: stop_word_list(self.stop_words_table, "general"))
 
     @cached_property
     def amenity_words(self) -> list[str]:
-        return feat.fit_amenity_words(self.listings, self.stop_words_table)
+        return self._shared("amenity_words", lambda: feat.fit_amenity_words(self.listings, self.stop_words_table))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -70,4 +103,4 @@ class Context:
 
     @cached_property
     def descriptions(self) -> DataFrame:
-        return feat.description_table(self.listings, self.general_stop_words)
+        return self._shared("descriptions", lambda: feat.description_table(self.listings, self.general_stop_words))
