@@ -21,8 +21,9 @@ partial aggregation, so neither depends on the size of any node:
    point.
 
 Node ids are dense per level, so routing rows to the next level is a projection
-over small array literals (node -> feature, cut, child ids); the driver only
-holds the node table.
+over small array literals (node -> feature, cut, child ids); a level wider than
+``literal_nodes`` joins a node table instead, broadcast only while it has at
+most ``broadcast_nodes`` rows. The driver holds only the node table.
 """
 
 from __future__ import annotations
@@ -66,6 +67,9 @@ class CTreeParams:
     min_bucket: int = 7
     bins: int = 256
     checkpoint_every: int = 4
+    max_depth: int | None = None  # no limit, as the test alone decides; set one for very large data
+    literal_nodes: int = 2048     # wider levels look up node routes by a join instead of array literals
+    broadcast_nodes: int = 1_000_000  # node tables up to this many rows are broadcast to the join
 
 
 @dataclass
@@ -115,6 +119,17 @@ def _cut_points(df: DataFrame, names: list[str], bins: int) -> tuple[list[list[f
     return splits, centres
 
 
+def _with_node_columns(data: DataFrame, values: dict[str, list], params: CTreeParams) -> DataFrame:
+    """Add per-node values (lists indexed by the dense node id) as columns of every row."""
+    n = len(next(iter(values.values())))
+    if n <= params.literal_nodes:
+        return data.select("*", *[F.element_at(F.array(*[F.lit(v) for v in vals]), F.col("node") + 1).alias(name)
+                                  for name, vals in values.items()])
+    types = ", ".join(f"{name} {'boolean' if isinstance(vals[0], bool) else 'int'}" for name, vals in values.items())
+    table = data.sparkSession.createDataFrame(list(zip(range(n), *values.values())), f"node int, {types}")
+    return data.join(F.broadcast(table) if n <= params.broadcast_nodes else table, "node")
+
+
 def fit(frame: DataFrame, features: list[str], label: str, k: int,
         params: CTreeParams | None = None) -> CTree:
     """Grow the tree on ``frame`` (feature columns and an integer class index in ``label``)."""
@@ -153,6 +168,8 @@ def fit(frame: DataFrame, features: list[str], label: str, k: int,
             by_class = per_node.get(nid, {})
             node.counts = [float(by_class[c]["rows"]) if c in by_class else 0.0 for c in range(k)]
             node.depth = level
+            if params.max_depth is not None and level >= params.max_depth:
+                continue
             if sum(node.counts) < params.min_split or max(node.counts) == sum(node.counts):
                 continue
             best = None
@@ -170,10 +187,9 @@ def fit(frame: DataFrame, features: list[str], label: str, k: int,
             break
 
         feat_of = [chosen[n][0] if n in chosen else -1 for n in range(len(level_nodes))]
-        bin_col = F.element_at(F.array(*[F.col(f"b{i}") for i in range(m)]),
-                               F.element_at(F.array(*[F.lit(max(f, 0) + 1) for f in feat_of]),
-                                            F.col("node") + 1))
-        hist = (data.where(F.element_at(F.array(*[F.lit(f) for f in feat_of]), F.col("node") + 1) >= 0)
+        bins_arr = F.array(*[F.col(f"b{i}") for i in range(m)])
+        bin_col = F.element_at(bins_arr, F.greatest(F.col("_f"), F.lit(0)) + 1)
+        hist = (_with_node_columns(data, {"_f": feat_of}, params).where(F.col("_f") >= 0)
                 .groupBy("node", bin_col.alias("bin"), "y").agg(F.count(F.lit(1)).alias("rows")).collect())
         by_node: dict[int, dict[int, list[float]]] = {}
         for r in hist:
@@ -213,12 +229,11 @@ def fit(frame: DataFrame, features: list[str], label: str, k: int,
         if not next_nodes:
             break
 
-        def pick(values):
-            return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("node") + 1)
-
-        is_missing = bin_col == pick([nan_bin[max(f, 0)] for f in feat_of])
-        goes_left = F.when(is_missing, pick(miss_left)).otherwise(bin_col < pick(cut_of))
-        routed = data.withColumn("node", F.when(goes_left, pick(left_id)).otherwise(pick(right_id)))
+        routes = _with_node_columns(data, {"_f": feat_of, "_nb": [nan_bin[max(f, 0)] for f in feat_of],
+                                           "_ml": miss_left, "_cut": cut_of, "_l": left_id, "_r": right_id}, params)
+        goes_left = F.when(bin_col == F.col("_nb"), F.col("_ml")).otherwise(bin_col < F.col("_cut"))
+        routed = routes.withColumn("node", F.when(goes_left, F.col("_l")).otherwise(F.col("_r"))) \
+            .drop("_f", "_nb", "_ml", "_cut", "_l", "_r")
         routed = routed.where(F.col("node") >= 0)
         level += 1
         data = cut_lineage(routed) if level % params.checkpoint_every == 0 else routed.persist()

@@ -1,7 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from rentsignal.operators import ctree as CT
 from rentsignal.operators.metrics import chi2_sf
@@ -120,3 +119,21 @@ def test_association_statistic_equals_definition():
     cs = [sum(x for x, y in zip(xs, ys) if y == c) for c in range(3)]
     got = CT.association_statistic(n, cn, cs, sum(x * x for x in xs))
     assert math.isclose(got, (n - 1) * ssb / sst, rel_tol=1e-12)
+
+
+def test_join_routing_equals_literal_routing(spark):
+    rows = _rows()
+    df = spark.createDataFrame([(r[1], r[2], r[3], r[4]) for r in rows], "a double, b double, c double, y int")
+    literal = _as_tuple(CT.fit(df, ["a", "b", "c"], "y", 3).root)
+    broadcast = _as_tuple(CT.fit(df, ["a", "b", "c"], "y", 3, CT.CTreeParams(literal_nodes=0)).root)
+    shuffled = _as_tuple(CT.fit(df, ["a", "b", "c"], "y", 3,
+                                CT.CTreeParams(literal_nodes=0, broadcast_nodes=0)).root)
+    assert literal == broadcast == shuffled
+
+
+def test_depth_limit_stops_growth(spark):
+    rows = _rows()
+    df = spark.createDataFrame([(r[1], r[2], r[3], r[4]) for r in rows], "a double, b double, c double, y int")
+    stump = CT.fit(df, ["a", "b", "c"], "y", 3, CT.CTreeParams(max_depth=1)).root
+    assert not stump.is_leaf and stump.left.is_leaf and stump.right.is_leaf
+    assert CT.node_count(CT.CTree(["a", "b", "c"], stump)) == (1, 2)
