@@ -1,7 +1,6 @@
 import math
 import random
 
-
 from rentsignal.operators import ctree as CT
 from rentsignal.operators.metrics import chi2_sf
 
