@@ -275,10 +275,12 @@ def sweep_term_cutoff(spark: SparkSession, data_dir: str,
     ctx = Context(spark, data_dir)
     tm = TextModel(ctx)
     folds = stratified_folds(ctx.listings.select("listing_id", "interest_level", "description", "features"))
+    # cleaning and tokenising do not depend on the cutoff: done once for all cutoffs
+    staged = cut_lineage(feat.stage_inputs(folds, ctx.general_stop_words, terms=True)
+                         .select("listing_id", "interest_level", "fold", "_terms"))
     rows = []
     for pct in cutoffs:
         idf = tm.class_idf(pct)
-        staged = feat.stage_inputs(folds, ctx.general_stop_words, terms=True)
         frame = cut_lineage(L.with_label(staged.select("listing_id", "interest_level", "fold",
                                                        *T.tfidf_columns(F.col("_terms"), idf, prefix="term_")),
                                          "interest_level", CLASSES))
