@@ -94,7 +94,7 @@ def log_likelihood(scored: DataFrame, actual: str, classes) -> float:
 
 
 def cross_validated_accuracy(frame: DataFrame, features: list[str], classes, intercept: bool = True,
-                             folds: int = 10, parallelism: int = 4) -> list[tuple[int, int, float]]:
+                             folds: int = 10, parallelism: int = 8) -> list[tuple[int, int, float]]:
     """(fold, rows, accuracy) per fold: fit on the other folds, predict the most probable class.
 
     ``frame`` holds ``label``, ``fold`` and the feature columns; it is
