@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .common import running_total
 
 
@@ -65,6 +66,7 @@ def mix_sources(df: DataFrame, source: str, key: str, size, shares: DataFrame,
     leaves its slots out, and the others go on in their proportions. No row is dropped or repeated.
     A null source is a source like any other. Sources without a positive share get a null slot.
     """
+    shares = cut_lineage(shares)
     order = period_order(shares).select(F.col("source").alias("_source"), F.col("turn").alias("_turn"),
                                         F.col("slot").alias("_place"))
     rounds = shares.where("share > 0").select(
