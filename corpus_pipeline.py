@@ -19,6 +19,12 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(gone, F.col("doc_id") == F.col("_dropped"), "left_anti")
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops documents that are more likely toxic than not, by a model of the folder's labels."""
+    model = queries.toxicity_model(docs, queries.table(spark, folder, "labels"))
+    return model.add_score(docs, "text", "_score").where("_score < 0.5").select(*docs.columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every group of near-duplicates."""
     groups = simhash_dedup.near_duplicates(docs, shingle=4, bits=4)
@@ -46,6 +52,7 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", keep_one_of_each_group),
     ("decontamination", drop_contaminated),
     ("mixing", mix_sources),

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, mixing, sharding, simhash_dedup
+from ..session import fresh_dir
+from . import chat_format, decontaminate, mixing, sharding, simhash_dedup, toxicity, warc
 
 SHARDS = 40
 MIX_BLOCK_BYTES = 1 << 16
@@ -52,3 +53,39 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def held_out(key: str):
+    """Whether a row is kept from training: a fifth of all ids, by their checksum."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A scorer fitted on labelled documents that are not held out."""
+    chosen = (labels.where(~held_out("doc_id")).where(F.col("toxic").isin(0, 1))
+              .select(F.col("doc_id").alias("_labelled"), "toxic")
+              .orderBy(F.xxhash64("_labelled")).limit(toxicity.SAMPLE_ROWS))
+    # The sample's size is bounded, so sending it to every task keeps the texts where they are.
+    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(docs, table(spark, folder, "labels")).add_score(docs, "text", "score")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, with digests of what reads back from the result."""
+    return chat_format.read_back(chat_format.format_conversations(turns)).withColumnRenamed("conversation", "conv_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to WARC archives and returns what reading them back says of each page."""
+    path = fresh_dir(spark, "warc")
+    warc.write_pages(table(spark, folder, "pages"), path)
+    number = "cast(regexp_extract({}, ':(-?[0-9]+)>', 1) as long)"
+    return warc.read_chunks(spark, path, payload=False).where("last").select(
+        F.expr(number.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr(number.format("refers_to")).alias("refers_to"))
