@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +101,21 @@ def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, min(last, n)
         first = last
+
+
+def whole_groups(batches, keys: int):
+    """Cuts batches that are sorted by their first ``keys`` columns into one Arrow table per key."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+        if not rows.num_rows:
+            continue
+        parts = [np.asarray(rows.column(i)) for i in range(keys)]
+        new = np.flatnonzero(np.logical_or.reduce([p[1:] != p[:-1] for p in parts])) + 1
+        starts = np.r_[0, new]
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield rows.slice(a, b - a)
+        rest = rows.slice(starts[-1])
+    if rest is not None and rest.num_rows:
+        yield rest

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import chat_format, decontaminate, mixing, sharding, simhash_dedup, toxicity, warc
+from . import chat_format, decontaminate, embedding_dedup, html_text, mixing, sharding, simhash_dedup, toxicity, warc
 
 SHARDS = 40
 MIX_BLOCK_BYTES = 1 << 16
@@ -89,3 +89,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_chunks(spark, path, payload=False).where("last").select(
         F.expr(number.format("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.expr(number.format("refers_to")).alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = html_text.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near-duplicates, their smallest vec_id, and whether it is that one."""
+    found = embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

@@ -183,7 +183,9 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.xxhash64(key).alias("hash"), F.col(text).cast("string").alias("text"),
                                                            F.col(label).cast("int").alias("label"))
     few = rows.sparkSession.sparkContext.defaultParallelism
-    sample = cut_lineage(rows.orderBy("hash").limit(sample_rows).repartition(few, "hash")
+    # Only hashes are sorted, so no task gathers the texts.
+    last = rows.select("hash").orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    sample = cut_lineage(rows.where(F.col("hash") <= F.lit(last)).repartition(few, "hash")
                          .withColumn("fold", F.pmod("hash", F.lit(2)).cast("int")))
     n, toxic = sample.agg(F.count("label"), F.sum("label")).first()
     if not n or toxic in (0, n):
