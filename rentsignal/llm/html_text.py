@@ -16,6 +16,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp
@@ -196,5 +197,4 @@ def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*names, text_col])
 
     out = pages.select(*[F.col(f"`{c}`") for c in names])
-    schema = out.schema.add(text_col, "string")
-    return out.mapInArrow(texts, schema)
+    return out.mapInArrow(texts, StructType([*out.schema.fields, StructField(text_col, StringType())]))
