@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import chat_format, decontaminate, embedding_dedup, html_text, mixing, sharding, simhash_dedup, toxicity, warc
+from . import chat_format, decontaminate, embedding_dedup, html_text, mixing, repeated_text, sharding, simhash_dedup, toxicity, warc
 
 SHARDS = 40
 MIX_BLOCK_BYTES = 1 << 16
@@ -102,3 +102,10 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = embedding_dedup.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    found = repeated_text.remove_repeats(table(spark, folder, "documents"), length=400)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
