@@ -145,10 +145,21 @@ def learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
         sure = weight / F.sqrt(1 / of["texts", 1] + 1 / of["texts", 0])
         best = (counts.select("unit", weight.alias("weight"), sure.alias("sure"), of["texts", 1].alias("seen"))
                 .where("seen > 3 and weight > 0.7 and sure > 2.5").orderBy(F.desc("sure"), "unit").limit(LEXICON_SIZE))
-        out.append({r["unit"]: float(r["weight"]) for r in best.collect()})
+        out.append(without_stubs({r["unit"]: (float(r["weight"]), r["seen"]) for r in best.collect()}))
     return out
 
 
+def without_stubs(found: dict[str, tuple[float, float]]) -> dict[str, float]:
+    """The weights of ``found`` (unit: weight, texts) less beginnings that owe most of their texts to one longer unit.
+
+    A beginning counts for itself only if several words share it; "wor~" would otherwise blame "word" for "worthless".
+    """
+    stubs = {short for unit, (_, texts) in found.items() for short in units(unit.rstrip("~"))
+             if len(short.rstrip("~")) + short.endswith("~") / 2 < len(unit.rstrip("~")) + (not unit.endswith("~"))
+             and short in found and texts >= 0.6 * found[short][1]}
+    return {unit: weight for unit, (weight, _) in found.items() if unit not in stubs}
+
+
 @dataclass
 class ToxicityModel:
     """A fitted scorer. ``score`` gives a column of probabilities for any text column."""
