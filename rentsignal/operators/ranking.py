@@ -2,9 +2,9 @@
 
 A window partitioned by a label with three values runs in three tasks; at
 scale each would sort a third of the data. The helpers here split every group
-into many ordered slices, count the slices (a table of slice totals small
-enough to collect), turn the totals into offsets on the driver and finish with
-a window inside each slice, so the sort work spreads over the cluster.
+into many ordered slices, count the slices, turn the totals into offsets with a window
+over the slices and finish with a window inside each slice, so the sort work
+spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -14,26 +14,11 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-MAX_SLICE_ROWS = 1_000_000  # bound on the collected table of slice totals
-
-
-def _collect_bounded(df: DataFrame, max_rows: int = MAX_SLICE_ROWS):
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"slice table exceeds {max_rows} rows; lower the slice count")
-    return rows
-
-
-def _offsets_frame(spark, rows, key_cols: list[str], slice_col: str, sum_cols: list[str]):
-    """Exclusive running totals of ``sum_cols`` over slices, per key, from collected rows."""
-    acc: dict = {}
-    out = []
-    for r in sorted(rows, key=lambda r: (tuple((r[k] is None, r[k]) for k in key_cols), r[slice_col])):
-        key = tuple(r[k] for k in key_cols)
-        base = acc.get(key, [0] * len(sum_cols))
-        out.append(tuple(r[k] for k in key_cols) + (r[slice_col],) + tuple(base))
-        acc[key] = [b + (r[c] or 0) for b, c in zip(base, sum_cols)]
-    return out
+def _offsets(totals: DataFrame, key_cols: list[str], slice_col: str, names: dict[str, str]) -> DataFrame:
+    """For each key's slices, the sums of ``names`` over the slices before, under their new names."""
+    before = Window.partitionBy(*key_cols).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*key_cols, slice_col, *[F.coalesce(F.sum(old).over(before), F.lit(0)).alias(new)
+                                                 for old, new in names.items()])
 
 
 def rank_by_uniform(df: DataFrame, group_cols: list[str], u_col: str, tie_col: str,
@@ -43,16 +28,12 @@ def rank_by_uniform(df: DataFrame, group_cols: list[str], u_col: str, tie_col: s
     ``u_col`` must be uniform on [0, 1) (a seeded hash), so equal-width slices
     of it hold about equally many rows.
     """
-    spark = df.sparkSession
     sl = F.least(F.floor(F.col(u_col) * slices), F.lit(slices - 1)).cast("int")
     tagged = df.withColumn("_slice", sl)
     counts = tagged.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    rows = _collect_bounded(counts)
-    offs = _offsets_frame(spark, rows, group_cols, "_slice", ["_n"])
-    schema = counts.select(*group_cols, "_slice", F.col("_n").cast("long").alias("_offset")).schema
-    offsets = spark.createDataFrame(offs, schema)
+    offsets = _offsets(counts, group_cols, "_slice", {"_n": "_offset"})
     w = Window.partitionBy(*group_cols, "_slice").orderBy(u_col, tie_col)
-    ranked = (null_safe_join(tagged, F.broadcast(offsets), [*group_cols, "_slice"], "left")
+    ranked = (null_safe_join(tagged, offsets, [*group_cols, "_slice"], "left")
               .withColumn(rank_col, F.row_number().over(w) - 1 + F.coalesce(F.col("_offset"), F.lit(0))))
     return ranked.drop("_slice", "_offset")
 
@@ -78,12 +59,9 @@ def dense_codes(values: DataFrame, key_col: str, value_col: str, partitions: int
     ranged = cut_lineage(distinct.repartitionByRange(partitions, key_col, value_col)
                          .withColumn("_pid", F.spark_partition_id()))
     counts = ranged.groupBy(key_col, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    rows = _collect_bounded(counts)
-    offs = _offsets_frame(spark, rows, [key_col], "_pid", ["_n"])
-    schema = counts.select(key_col, "_pid", F.col("_n").cast("long").alias("_offset")).schema
-    offsets = spark.createDataFrame(offs, schema)
+    offsets = _offsets(counts, [key_col], "_pid", {"_n": "_offset"})
     w = Window.partitionBy(key_col, "_pid").orderBy(value_col)
-    coded = (ranged.join(F.broadcast(offsets), [key_col, "_pid"])
+    coded = (ranged.join(offsets, [key_col, "_pid"])
              .withColumn(code_col, (F.row_number().over(w) + F.col("_offset")).cast("int")))
     return coded.drop("_pid", "_offset")
 
@@ -100,15 +78,10 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     ranged = cut_lineage(df.repartitionByRange(partitions, *[F.col(c) for c in group_cols], order)
                          .withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy(*group_cols, "_pid").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    rows = _collect_bounded(totals)
-    offs = _offsets_frame(spark, rows, group_cols, "_pid", sum_cols)
-    schema = totals.select(*group_cols, "_pid", *[F.col(c).cast("double").alias(f"_o_{c}")
-                                                  for c in sum_cols]).schema
-    offsets = spark.createDataFrame([tuple(r[:-len(sum_cols)]) + tuple(float(v) for v in r[-len(sum_cols):])
-                                     for r in offs], schema)
+    offsets = _offsets(totals, group_cols, "_pid", {c: f"_o_{c}" for c in sum_cols})
     w = (Window.partitionBy(*group_cols, "_pid").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = null_safe_join(ranged, F.broadcast(offsets), [*group_cols, "_pid"])
+    out = null_safe_join(ranged, offsets, [*group_cols, "_pid"])
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + F.col(f"_o_{c}"))
     return out.drop("_pid", *[f"_o_{c}" for c in sum_cols])
@@ -127,66 +100,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{c}" for c in cols])
 
 
-def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                    grid: int = 1000, accuracy: int = 20000) -> DataFrame:
+def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles at position ``p * (n - 1)``, exactly, per group.
 
-    A quantile sketch brackets each target order statistic in a narrow value
-    band; only rows inside a band are sorted, and the rank below each band is
-    counted, so no task ever holds a whole group. Returns
-    ``(*group_cols, p, n, value)``; groups without values give null.
+    Equal values are counted first and running counts say which value each position
+    falls on, so a common value is one row however many rows have it. Returns
+    ``(*group_cols, p, n, value)``; null and NaN values do not count.
     """
-    spark = long.sparkSession
-    vals = long.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    vals = vals.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    qs = [i / grid for i in range(grid + 1)]
-    sketch = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", qs, accuracy).alias("_grid"))
-    groups = _collect_bounded(sketch, 100_000)
-    band_rows = []
-    for g in groups:
-        n, gv = g["_n"], g["_grid"]
-        key = tuple(g[c] for c in group_cols)
-        for pi, p in enumerate(probs):
-            pos = p * (n - 1)
-            r0, r1 = int(pos // 1), int(-(-pos // 1))
-            slack = 1.0 / grid + 2.0 / accuracy
-            lo_i = max(0, int(((r0 / n) - slack) * grid))
-            hi_i = min(grid, int(-(-((r1 + 1) / n + slack) * grid // 1)))
-            band_rows.append(key + (pi, float(p), int(n), r0, r1, float(gv[lo_i]), float(gv[hi_i])))
-    band_schema = ", ".join([f"`{c}` {long.schema[c].dataType.simpleString()}" for c in group_cols]
-                            + ["_pi int", "p double", "n long", "_r0 long", "_r1 long",
-                               "_lo double", "_hi double"])
-    bands = spark.createDataFrame(band_rows, band_schema)
-    joined = null_safe_join(vals, F.broadcast(bands), group_cols)
-    below = joined.groupBy(*group_cols, "_pi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inband"))
-    w = Window.partitionBy(*group_cols, "_pi").orderBy("_v")
-    in_band = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-               .transform(lambda d: null_safe_join(d, F.broadcast(below), [*group_cols, "_pi"]))
-               .withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
-               .where((F.col("_r") == F.col("_r0")) | (F.col("_r") == F.col("_r1"))))
-    picked = in_band.groupBy(*group_cols, "_pi", "p", "n").agg(
-        F.max(F.when(F.col("_r") == F.col("_r0"), F.col("_v"))).alias("_x0"),
-        F.max(F.when(F.col("_r") == F.col("_r1"), F.col("_v"))).alias("_x1"),
-        F.first("_r0").alias("_r0"))
-    frac = F.col("p") * (F.col("n") - 1) - F.col("_r0")
-    result = picked.select(*group_cols, "p", "n",
-                           (F.col("_x0") + frac * (F.col("_x1") - F.col("_x0"))).alias("value"),
-                           (F.col("_x0").isNull() | F.col("_x1").isNull()).alias("_missed"))
-    result = cut_lineage(result)
-    bad = result.where("_missed").limit(1).count()
-    if bad or result.count() != len(band_rows):
-        # the sketch bound did not hold; fall back to the exact aggregate
-        return _exact_fallback(vals, group_cols, probs)
-    return result.drop("_missed")
-
-
-def _exact_fallback(vals: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
-    agg = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"),
-                                        F.percentile("_v", probs).alias("_q"))
-    exploded = agg.select(*group_cols, "n", F.posexplode("_q").alias("_pi", "value"))
-    pv = F.array(*[F.lit(float(p)) for p in probs])
-    return exploded.select(*group_cols, pv[F.col("_pi")].alias("p"), "n", "value")
+    vals = long.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    running = running_sums(counts, group_cols, "_v", ["_c"])
+    sizes = running.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
+    places = null_safe_join(running, sizes, group_cols).withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+    at = F.col("p") * (F.col("n") - 1)
+    last, first = F.col("cum__c") - 1, F.col("cum__c") - F.col("_c")
+    hit = places.select(*group_cols, "p", "n", at.alias("_at"),
+                        F.when(F.floor(at).between(first, last), F.col("_v")).alias("_low"),
+                        F.when(F.ceil(at).between(first, last), F.col("_v")).alias("_high"))
+    found = hit.groupBy(*group_cols, "p", "n", "_at").agg(F.max("_low").alias("_low"), F.max("_high").alias("_high"))
+    return found.select(*group_cols, "p", "n",
+                        (F.col("_low") + (F.col("_at") - F.floor("_at")) * (F.col("_high") - F.col("_low"))).alias("value"))

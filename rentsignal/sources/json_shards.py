@@ -1,66 +1,96 @@
 """Column-major JSON listing files to typed rows.
 
-Each file body is one object ``{column: {row_key: value}}``. Spark parses the
-body once with a fixed schema (every column a map from row key to JSON text);
-the listing-id map is exploded and the other columns are read by map lookup
-on the same row key, so reshaping needs no shuffle and no pivot. A file is the
-unit of parallelism: many files spread over many tasks.
+Each file body is one object ``{column: {row_key: value}}``. A task reads a body
+once and emits a row per row key, so cost grows with the file's size and no
+shuffle or pivot is needed. Values stay text until Spark casts them. A file is
+the unit of parallelism: many files spread over many tasks.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.rows import parse_time
 
-NUMERIC_TYPES = {
-    "listing_id": "bigint", "bathrooms": "double", "bedrooms": "int",
-    "latitude": "double", "longitude": "double", "price": "double",
-}
 TEXT_COLUMNS = ("building_id", "created", "description", "display_address",
                 "manager_id", "street_address")
 ARRAY_COLUMNS = ("features", "photos")
 BODY_COLUMNS = ("listing_id", "bathrooms", "bedrooms", "building_id", "created", "description",
                 "display_address", "features", "latitude", "longitude", "manager_id", "photos",
                 "price", "street_address")
-BODY_SCHEMA = T.StructType([
-    T.StructField(c, T.MapType(T.StringType(), T.StringType())) for c in BODY_COLUMNS])
 PARSED_COLUMNS = BODY_COLUMNS + ("file_name",)
+ROWS_PER_BATCH = 5_000
+
+
+def _text(value) -> str | None:
+    """A JSON value as text; numbers as they were written."""
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = json.dumps(value)
+    return value.encode("utf-8", "replace").decode()  # half of an escaped surrogate pair is no character
+
+
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parsed_rows(batches):
+    """(file_name, row_key, broken, columns) for every listing, and one broken row per invalid body."""
+    kinds = [pa.list_(pa.string()) if c in ARRAY_COLUMNS else pa.string() for c in BODY_COLUMNS]
+    for batch in batches:
+        for name, body in zip(*(c.to_pylist() for c in batch.columns)):
+            try:
+                columns = json.loads(body or "", parse_float=str, parse_int=str, parse_constant=_reject)
+            except (ValueError, RecursionError):
+                nothing = [pa.array([None], kind) for kind in kinds]
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([None], pa.string()), pa.array([True]), *nothing],
+                                                 names=["file_name", "row_key", "broken", *BODY_COLUMNS])
+                continue
+            held = {c: v for c, v in columns.items() if isinstance(v, dict)} if isinstance(columns, dict) else {}
+            keys = list(held.get("listing_id", {}))
+            for start in range(0, len(keys), ROWS_PER_BATCH):
+                some = keys[start:start + ROWS_PER_BATCH]
+                arrays = [pa.array([name] * len(some)), pa.array([_text(k) for k in some]), pa.array([False] * len(some))]
+                for column, kind in zip(BODY_COLUMNS, kinds):
+                    values = [held.get(column, {}).get(k) for k in some]
+                    if column in ARRAY_COLUMNS:
+                        values = [[_text(x) for x in v] if isinstance(v, list) else None for v in values]
+                    else:
+                        values = [_text(v) for v in values]
+                    arrays.append(pa.array(values, kind))
+                yield pa.RecordBatch.from_arrays(arrays, names=["file_name", "row_key", "broken", *BODY_COLUMNS])
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Adds ``doc``: the parsed body, or null when the body is not valid JSON."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return files.withColumn("doc", parsed).withColumn(
-        "valid", F.col("doc").isNotNull() & F.col("body").startswith("{")
-        & F.col("doc.listing_id").isNotNull())
+    """Every listing of every file as text, and a row marked ``broken`` for a body that is not valid JSON."""
+    columns = ", ".join(f"{c} {'array<string>' if c in ARRAY_COLUMNS else 'string'}" for c in BODY_COLUMNS)
+    return files.select("file_name", "body").mapInArrow(_parsed_rows, f"file_name string, row_key string, broken boolean, {columns}")
 
 
 def quarantined_files(files: DataFrame) -> DataFrame:
-    """Names of files whose body does not parse."""
-    return parse_files(files).filter(~F.col("valid")).select("file_name")
+    """Names of files whose body is not valid JSON."""
+    return parse_files(files).where("broken").select("file_name")
 
 
 def exploded_rows(files: DataFrame) -> DataFrame:
     """Every (file, row key) with a listing id, typed, before duplicate resolution."""
-    docs = parse_files(files).filter(F.col("valid"))
-    rows = docs.select("file_name", "doc", F.explode(F.col("doc.listing_id")).alias("row_key", "_id"))
-    cols = [F.col("_id").try_cast("bigint").alias("listing_id")]
-    for name, typ in NUMERIC_TYPES.items():
-        if name != "listing_id":
-            cols.append(F.col("doc")[name][F.col("row_key")].try_cast(typ).alias(name))
-    for name in TEXT_COLUMNS:
-        cols.append(F.col("doc")[name][F.col("row_key")].alias(name))
-    for name in ARRAY_COLUMNS:
-        cols.append(F.from_json(F.col("doc")[name][F.col("row_key")],
-                                T.ArrayType(T.StringType())).alias(name))
-    out = rows.select("file_name", F.col("row_key").try_cast("decimal(38,0)").alias("row_key_num"), *cols)
-    out = out.filter(F.col("listing_id").isNotNull())
-    return out.withColumn("created", parse_time(F.col("created")))
+    def whole(name: str, kind: str):
+        return F.coalesce(F.col(name).try_cast(kind), F.col(name).try_cast("double").try_cast(kind)).alias(name)
+
+    typed = {name: whole(name, kind) for name, kind in (("listing_id", "bigint"), ("bedrooms", "int"))}
+    typed |= {name: F.col(name).try_cast("double").alias(name) for name in ("bathrooms", "latitude", "longitude", "price")}
+    typed["created"] = parse_time(F.col("created")).alias("created")
+    rows = parse_files(files).where("not broken").select(
+        "file_name", F.col("row_key").try_cast("decimal(38,0)").alias("row_key_num"),
+        *[typed.get(c, F.col(c)) for c in BODY_COLUMNS])
+    return rows.where(F.col("listing_id").isNotNull())
 
 
 def keep_first_delivery(rows: DataFrame, payload: list[str] | None = None) -> DataFrame:
@@ -93,8 +123,10 @@ def run_shard_intake(files: DataFrame, out_dir: str) -> None:
     try:
         done = spark.read.parquet(log_dir).select("file_name")
         todo = files.join(done, "file_name", "left_anti")
-    except Exception:  # first run: no log yet
-        todo = files
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        todo = files  # the first run has no log yet
     rows = exploded_rows(todo)
     rows.write.mode("append").parquet(os.path.join(out_dir, "rows"))
     quarantined_files(todo).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))

@@ -63,3 +63,32 @@ def test_json_shards_parse_resolve_and_quarantine(spark):
     assert parsed[11].price is None and parsed[11].features is None and parsed[11].created is None
     assert parsed[12].description == "naïve ☃" and parsed[12].bathrooms == 1.5 and parsed[12].display_address is None
     assert [r.file_name for r in json_shards.quarantined_files(files).collect()] == ["f/c.json"]
+
+
+def test_json_bodies_are_judged_whole(spark):
+    # Made-up bodies, some of them broken on purpose.
+    bodies = {
+        "two": '{"listing_id": {"1": 5}} {"listing_id": {"1": 6}}',
+        "tail": '{"listing_id": {"1": 5}} x',
+        "comma": '{"listing_id": {"1": 7}, "price": {"1": 7,,}}',
+        "word": '{"listing_id": {"1": 8}, "price": {"1": abc}}',
+        "nan": '{"listing_id": {"1": 8}, "price": {"1": NaN}}',
+        "null": None,
+        "space": ' {"listing_id": {"1": 9}, "bedrooms": {"1": 2.0}, "price": {"1": 1e3}}',
+        "other": '{"price": {"1": 7}}',
+        "half": '{"listing_id": {"1": 10}, "description": {"1": "a\\ud83d b"}}',
+    }
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    broken = {r.file_name for r in json_shards.quarantined_files(files).collect()}
+    assert broken == {"two", "tail", "comma", "word", "nan", "null"}
+    rows = {r.listing_id: r for r in json_shards.parse_listing_files(files).collect()}
+    assert sorted(rows) == [9, 10] and (rows[9].bedrooms, rows[9].price) == (2, 1000.0)
+    assert rows[10].description == "a? b"
+
+
+def test_one_large_file(spark):
+    n = 50_000
+    body = json.dumps({c: {str(i): i for i in range(n)} for c in ("listing_id", "price", "bedrooms", "description")})
+    files = spark.createDataFrame([("large", body)], "file_name string, body string")
+    rows = json_shards.parse_listing_files(files)
+    assert rows.where("price = listing_id and description = cast(listing_id as string)").count() == n

@@ -1,3 +1,4 @@
+import pytest
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -44,3 +45,12 @@ def test_running_sums_match_pandas(spark):
     got = got.sort_values(["g", "o"], ascending=[True, False])
     expect = pdf.sort_values(["g", "o"], ascending=[True, False]).groupby("g")["x"].cumsum()
     assert np.allclose(got["cum_x"].to_numpy(), expect.to_numpy())
+
+
+def test_quantiles_of_mostly_tied_values(spark):
+    values = [5.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(None, v) for v in values] + [("x", None), ("y", 1.0)], "g string, v double")
+    got = {(r.g, r.p): (r.n, r.value) for r in exact_quantiles(df, ["g"], "v", [0.0, 0.01, 0.5, 0.97, 1.0]).collect()}
+    for p in (0.0, 0.01, 0.5, 0.97, 1.0):
+        assert got[None, p] == (1000, pytest.approx(np.quantile(values, p)))
+        assert got["y", p] == (1, 1.0)
