@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import rows as R
 from ..functions.tags import normalize_tags, tag_tokens
 from ..functions.text import clean_text, lexicon_words, space_terms, strip_html, word_count
-from ..sources.tables import checked_broadcast
 from .ranking import dense_codes
 
 CODED_COLUMNS = ("building_id", "manager_id", "display_address", "street_address")
@@ -39,7 +38,7 @@ def normalized_amenity_tags(listings: DataFrame) -> DataFrame:
 
 def amenity_word_counts(tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(listing_id, word, count): tag words per listing without stop or noise words."""
-    blocked = checked_broadcast(stop_words.select("word").distinct())
+    blocked = stop_words.select("word").distinct()
     words = tags.select("listing_id", F.explode(tag_tokens(F.col("tags"))).alias("word"))
     words = words.join(blocked, "word", "left_anti")
     return words.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("count"))

@@ -156,7 +156,8 @@ def kernel_density(df: DataFrame, col: str, by: str, lower: float, upper: float,
 
     Rows are first collapsed to (class, value, count), so the grid is evaluated
     once per distinct value rather than once per row; the grid itself is a
-    generated sequence, not a join.
+    generated sequence, not a join. A class whose values are all equal has no
+    bandwidth, and its density is null.
     """
     x = F.col(col).cast("double")
     rows = df.select(by, x.alias("_x")).where(F.col("_x").isNotNull())
@@ -167,7 +168,7 @@ def kernel_density(df: DataFrame, col: str, by: str, lower: float, upper: float,
     base = F.least(F.col("sd"), F.col("iqr") / 1.34)
     h = F.when(base > 0, 0.9 * base * F.pow(F.col("n"), -0.2)).otherwise(
         0.9 * F.col("sd") * F.pow(F.col("n"), -0.2))
-    bw = s.select(by, "n", h.alias("bandwidth"))
+    bw = s.select(by, "n", F.when(h > 0, h).alias("bandwidth"))
     distinct = rows.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     step = (upper - lower) / (points - 1)
     g = distinct.join(bw, by).select(by, "_x", "_c", "n", "bandwidth",
@@ -251,3 +252,38 @@ def feature_roles(df: DataFrame, max_levels: int = 10) -> DataFrame:
             role = "num"
         out.append((c, d, role))
     return df.sparkSession.createDataFrame(out, "column_name string, distinct_count bigint, role string")
+
+
+def drift(labelled: DataFrame, unlabelled: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column, how far the second table's values are from the first's.
+
+    Null shares of both tables, the share of the second's values that the first never has, and the largest
+    gap between their cumulative shares. Strings are ordered as text, all else as numbers of 6 decimals.
+    Values are counted before they are ordered, so a common value is one row.
+    """
+    def long(df: DataFrame, side: str) -> DataFrame:
+        kinds = dict(df.dtypes)
+        cells = []
+        for c in columns:
+            text = kinds[c] == "string"
+            number = F.round(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), 6) if not text else F.lit(None).cast("double")
+            cells.append(F.struct(F.lit(c).alias("column_name"), number.alias("number"),
+                                  (F.col(c) if text else F.lit(None).cast("string")).alias("text")))
+        return (df.select(F.inline(F.array(*cells))).groupBy("column_name", F.struct("number", "text").alias("value"))
+                .agg(*[(F.count(F.lit(1)) if side == s else F.lit(0).cast("long")).alias(s) for s in ("old", "new")]))
+
+    counts = (long(labelled, "old").unionByName(long(unlabelled, "new")).groupBy("column_name", "value")
+              .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    known = F.col("value.number").isNotNull() | F.col("value.text").isNotNull()
+    totals = counts.groupBy(F.col("column_name").alias("_column")).agg(
+        *[F.sum(s).alias(f"all_{s}") for s in ("old", "new")], *[F.sum(F.when(known, F.col(s)).otherwise(0)).alias(f"n_{s}") for s in ("old", "new")])
+    running = running_sums(counts.where(known), ["column_name"], "value", ["old", "new"])
+    gaps = running.join(totals, F.col("column_name") == F.col("_column")).groupBy("column_name").agg(
+        F.max(F.abs(F.try_divide("cum_old", "n_old") - F.try_divide("cum_new", "n_new"))).alias("max_gap"),
+        F.max(F.when((F.col("n_old") > 0) & (F.col("n_new") > 0), F.lit(1.0))).alias("_both"),
+        F.sum(F.when(F.col("old") == 0, F.try_divide("new", "n_new")).otherwise(0.0)).alias("unseen_share"))
+    return totals.join(gaps, F.col("column_name") == F.col("_column"), "left").select(
+        F.col("_column").alias("column_name"),
+        F.try_divide(F.col("all_old") - F.col("n_old"), "all_old").alias("labelled_null_share"),
+        F.try_divide(F.col("all_new") - F.col("n_new"), "all_new").alias("unlabelled_null_share"),
+        (F.col("unseen_share") * F.col("_both")).alias("unseen_share"), "max_gap")

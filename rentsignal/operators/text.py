@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.rows import CLASSES, label_code
 from ..functions.text import lexicon_words, space_terms
-from ..sources.tables import checked_broadcast
 
 SENTIMENT_CATEGORIES = ("anger", "anticipation", "disgust", "fear", "joy", "sadness",
                         "surprise", "trust", "negative", "positive")
-MAX_VOCABULARY = 100_000
 
 
 def non_empty_documents(descriptions: DataFrame) -> DataFrame:
@@ -62,10 +60,7 @@ def idf_table(term_stats: DataFrame, n_docs: int, vocabulary: list[str]) -> dict
 def frequent_vocabulary(term_stats: DataFrame, n_docs: int, share: float = 0.2026) -> list[str]:
     """Terms whose total count reaches ceil(share * N)."""
     threshold = math.ceil(share * n_docs)
-    rows = (term_stats.where(F.col("total") >= threshold).select("term")
-            .limit(MAX_VOCABULARY + 1).collect())
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError("frequent-term vocabulary too large; raise the share")
+    rows = term_stats.where(F.col("total") >= threshold).select("term").collect()
     return sorted(r.term for r in rows)
 
 
@@ -110,7 +105,7 @@ def top_terms_by_class(totals: DataFrame, uncommon: DataFrame, k: int = 50) -> D
 
 
 def vocabulary_of(top_terms: DataFrame) -> list[str]:
-    rows = top_terms.select("term").distinct().limit(MAX_VOCABULARY + 1).collect()
+    rows = top_terms.select("term").distinct().collect()
     return sorted(r.term for r in rows)
 
 
@@ -146,6 +141,11 @@ def tfidf_columns(terms: F.Column, idf: dict[str, float], prefix: str = "") -> l
     return cols
 
 
+def vocabulary_terms(terms: F.Column, idf: dict[str, float]) -> F.Column:
+    """A row's terms without those outside the vocabulary: one pass over the text, however many terms there are."""
+    return F.filter(terms, lambda t: t.isin(*idf)) if idf else terms
+
+
 def _equals(term: str):
     return lambda t: t == F.lit(term)
 
@@ -156,7 +156,7 @@ def tfidf_long(descriptions: DataFrame, idf: dict[str, float], labelled: bool =
     if not terms:
         schema = "listing_id bigint, interest_level string, interest_Nbr int, term string, tfidf double"
         return descriptions.sparkSession.createDataFrame([], schema)
-    staged = descriptions.withColumn("_terms", space_terms(F.col("clean_des")))
+    staged = descriptions.withColumn("_terms", vocabulary_terms(space_terms(F.col("clean_des")), idf))
     wide = staged.select("listing_id", *(["interest_level"] if labelled else []),
                          F.array(*tfidf_columns(F.col("_terms"), idf)).alias("_w"))
     pairs = F.arrays_zip(F.array(*[F.lit(t) for t in terms]).alias("term"), F.col("_w").alias("tfidf"))
@@ -169,7 +169,7 @@ def tfidf_long(descriptions: DataFrame, idf: dict[str, float], labelled: bool =
 
 
 def tfidf_wide(descriptions: DataFrame, idf: dict[str, float], keep: list[str], prefix: str = "term_") -> DataFrame:
-    staged = descriptions.withColumn("_terms", space_terms(F.col("clean_des")))
+    staged = descriptions.withColumn("_terms", vocabulary_terms(space_terms(F.col("clean_des")), idf))
     return staged.select(*keep, *tfidf_columns(F.col("_terms"), idf, prefix))
 
 
@@ -179,22 +179,20 @@ def lexicon_sentiment(listings: DataFrame, lexicon: DataFrame, text_col: str = "
                       keep: tuple[str, ...] = ("listing_id", "interest_level")) -> DataFrame:
     """Per listing, the number of distinct words listed under each lexicon category.
 
-    Words are exploded with ``explode_outer`` and left-joined to the (checked,
-    broadcast) lexicon, so listings without matches keep a row of zeros and a
+    Words are exploded with ``explode_outer`` and left-joined to the
+    lexicon, so listings without matches keep a row of zeros and a
     single aggregation keyed by listing finishes the job.
     """
-    lex = checked_broadcast(lexicon.select("word", "category").distinct())
+    lex = lexicon.select("word", "category").distinct()
     words = listings.select(*keep, F.explode_outer(lexicon_words(F.col(text_col))).alias("word"))
     matched = words.join(lex, "word", "left")
     aggs = [F.count_if(F.col("category") == c).cast("int").alias(f"senti_{c}") for c in SENTIMENT_CATEGORIES]
     return matched.groupBy(*keep).agg(*aggs)
 
 
-def lexicon_sets(lexicon: DataFrame, max_rows: int = 1_000_000) -> dict[str, list[str]]:
+def lexicon_sets(lexicon: DataFrame) -> dict[str, list[str]]:
     """Word lists per category of a (bounded) lexicon table, for use in projections."""
-    rows = lexicon.select("word", "category").distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lexicon larger than {max_rows} rows")
+    rows = lexicon.select("word", "category").distinct().collect()
     sets: dict[str, list[str]] = {c: [] for c in SENTIMENT_CATEGORIES}
     for r in rows:
         if r.category in sets and r.word is not None:

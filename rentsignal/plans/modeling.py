@@ -64,6 +64,8 @@ def feature_frame(ctx: Context, listings: DataFrame, extended: bool = True, sent
     if term_idf:
         exprs += T.tfidf_columns(F.col("_terms"), term_idf, prefix="term_")
     staged = feat.stage_inputs(listings, ctx.general_stop_words, terms=bool(term_idf), lexicon=sentiment)
+    if term_idf:
+        staged = staged.withColumn("_terms", T.vocabulary_terms(F.col("_terms"), term_idf))
     return staged.select(*exprs)
 
 

@@ -131,3 +131,11 @@ GROUP BY 1, 2
 def feature_roles(spark: SparkSession, data_dir: str, max_levels: int = 10) -> DataFrame:
     ext = Context(spark, data_dir).extended
     return prof.feature_roles(ext.drop("listing_id", "amenities"), max_levels)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the unlabelled listings' features differ from the labelled ones', column by column."""
+    ctx = Context(spark, data_dir)
+    labelled, unlabelled = ctx.extended, ctx.test_extended
+    shared = [c for c in labelled.columns if c in unlabelled.columns and c not in ("listing_id", "amenities")]
+    return prof.drift(labelled, unlabelled, shared)

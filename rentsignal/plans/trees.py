@@ -148,7 +148,7 @@ class CartRun:
         return len(self.features) - 1
 
     def fit(self, df: DataFrame):
-        return TR.read_tree(TR.fit_tree(df, min_split=self.min_split))
+        return TR.read_tree(TR.fit_tree(df, min_split=self.min_split), self.min_split)
 
     @cached_property
     def tree(self):
@@ -164,6 +164,24 @@ def train_eval_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.confusion_report(pred, "predicted", "interest_level", CLASSES)
 
 
+def cart_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned tree's leaves as SQL conditions on the extended features, with their training rows by class."""
+    run = CartRun(spark, data_dir)
+    words = dict(zip(amenity_names(run.ctx.amenity_words), run.ctx.amenity_words))
+
+    def condition(feature: int, threshold: float, low: bool) -> str:
+        name = run.features[feature]
+        if name == "time_ofday":  # the tree splits the levels' numbers; a missing one counts as the first
+            chosen = [lv for i, lv in enumerate(TIME_LEVELS) if (i <= threshold) == low]
+            return f"coalesce(time_ofday, '{TIME_LEVELS[0]}') in ({', '.join(repr(lv) for lv in chosen)})"
+        return f"coalesce(`{words.get(name, name)}`, 0) {'<=' if low else '>'} {threshold!r}D"
+
+    leaves = TR.leaf_rules(run.tree, condition, TR.prune_at(run.tree, run.cp))
+    rows = [(i, rule, int(sum(n)), *[int(n[CLASSES.index(c)]) for c in ("high", "medium", "low")], CLASSES[best])
+            for i, (rule, best, n) in enumerate(leaves, 1)]
+    return spark.createDataFrame(rows, "leaf int, rule string, rows bigint, high bigint, medium bigint, low bigint, predicted string")
+
+
 def cart_complexity_table(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """Pruning table with ten-fold cross-validated error on the training rows."""
     run = CartRun(spark, data_dir)
@@ -172,7 +190,7 @@ def cart_complexity_table(spark: SparkSession, data_dir: str, folds: int = 10) -
     train = L.assemble(train, run.features)
     root_err = run.tree.errors or 1.0
     cps = [r[0] for r in table]
-    # rpart evaluates each row at the geometric mean of its cp and the next larger one
+    # each row is evaluated at the geometric mean of its cp and the next larger one
     probes = [math.sqrt(cps[i] * cps[i - 1]) if i > 0 and cps[i] > 0 else (cps[i] if i > 0 else float("inf"))
               for i in range(len(cps))]
     errors = [0.0] * len(table)

@@ -13,29 +13,13 @@ LISTING_COLUMNS = (
     "price", "street_address",
 )
 
-# Reference tables are fixed-size lookups; a broadcast is refused above this many rows.
-REFERENCE_ROW_LIMIT = 2_000_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = REFERENCE_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs are left to a shuffle join."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def stop_word_list(stop_words: DataFrame, list_name: str | None = "general",
-                   max_rows: int = 100_000) -> list[str]:
-    """Collect a stop-word list (a reference table of bounded size) to the driver."""
-    rows = stop_words
-    if list_name is not None:
-        rows = rows.filter(F.col("list") == list_name)
-    words = rows.select("word").distinct().limit(max_rows + 1).collect()
-    if len(words) > max_rows:
-        raise ValueError(f"stop-word list larger than {max_rows} words")
-    return sorted(r.word for r in words if r.word is not None)
+def stop_word_list(stop_words: DataFrame, list_name: str | None = "general") -> list[str]:
+    """The words of a stop-word list, sorted; the list becomes part of the text expressions."""
+    rows = stop_words if list_name is None else stop_words.where(F.col("list") == list_name)
+    return sorted(r.word for r in rows.where(F.col("word").isNotNull()).select("word").distinct().collect())

@@ -1,6 +1,6 @@
-import pytest
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rentsignal.functions.rows import seeded_uniform
