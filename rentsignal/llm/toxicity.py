@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 SAMPLE_ROWS = 20_000
+PART_ROWS = 2_500
 LEXICON_SIZE = 4_000
 INSULTS = frozenset("""
     idiot stupid moron loser trash scum pathetic worthless disgusting clown dumb imbecile jerk
@@ -206,6 +207,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     part = F.pmod(F.shiftright("hash", 8), F.lit(10))
     rows = cut_lineage(sample.select(array_to_vector(vectors("text", "fold")).alias("_features"), F.col("label").cast("double").alias("label"),
                                      (part < 3).alias("held")))
+    # Texts are read by all cores; the few numbers left of them would make a hundred passes of near-empty tasks there.
+    rows = rows.coalesce(-(-n // PART_ROWS))
     booster = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_class", maxIter=25, maxDepth=4,
                             stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=3, seed=7)
     trees = booster.setRawPredictionCol("_margin").setProbabilityCol("_probability").fit(rows.where("not held"))
