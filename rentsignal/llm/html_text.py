@@ -1,9 +1,9 @@
 """The main text of web pages by composite text density.
 
 A page becomes a tree of elements. An element's density is its characters per tag, lowered where much
-of the text is in links; the element whose children's densities add up to most holds the main text.
-The lowest density between it and the page's body is the threshold by which neighbouring parts count as
-text too. Elements that by their name, class, id or role are navigation, adverts, notices, forms, reader
+of the text is in links; the element whose children's densities add up to most is the core of the main
+text. The lowest density between it and the page's body sets the threshold by which parts beside it count
+as text too, and headings and short paragraphs next to such parts belong to them. Elements that by their name, class, id or role are navigation, adverts, notices, forms, reader
 comments and the like are taken out beforehand, so they add neither density nor text.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,12 @@ HINTS = frozenset("""ad ads adv advert adverts advertisement advertising adsense
 TOP_HINTS = frozenset("header masthead topbar".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}, "tbody": {"tbody", "thead", "tr", "td", "th"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = frozenset("p ul ol dl blockquote pre table figure".split())
+ARTICLES = frozenset(("article", "main"))
+#: Of the threshold. On a page with little else, the threshold is the text's own average density, which
+#: sections with shorter paragraphs do not reach.
+LENIENCE = 0.25
 SCOPE = frozenset("ul ol dl table td th body html article main section div".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
@@ -79,6 +86,9 @@ class Page:
                 self._open(stack, tag, token[3])
         for node in range(len(self.tag) - 1, 0, -1):
             self.last[self.parent[node]] = max(self.last[self.parent[node]], self.last[node])
+        self.in_link = [False]
+        for node in range(1, len(self.tag)):
+            self.in_link.append(self.tag[node] == "a" or self.in_link[self.parent[node]])
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         closes = CLOSES.get(tag) or ({"p"} if tag not in INLINE else set())
@@ -122,9 +132,8 @@ class Page:
         """Composite text density of every element, and the sum over its children."""
         n = len(self.tag)
         chars, linked, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
-        in_link = [False] * n
+        in_link = self.in_link
         for node in range(1, n):
-            in_link[node] = self.tag[node] == "a" or in_link[self.parent[node]]
             tags[node], links[node] = int(not self.cut[node]), int(self.tag[node] == "a" and not self.cut[node])
         for node, text in self.texts:
             if text and not self.cut[node]:
@@ -145,33 +154,87 @@ class Page:
                 total[self.parent[node]] += density[node]
         return density, total
 
-    def main(self) -> int:
-        """The element that holds the main text."""
+    def main(self) -> list[bool]:
+        """For every entry of ``texts``, whether it belongs to the main text."""
         density, total = self.densities()
-        best = max((n for n in range(len(self.tag)) if not self.cut[n]), key=lambda n: (total[n], -n))
-        path = [best]
+        core = max((n for n in range(len(self.tag)) if not self.cut[n]), key=lambda n: (total[n], -n))
+        path = [core]
         while path[-1]:
             path.append(self.parent[path[-1]])
-        for node in path:
-            if self.tag[node] in ("article", "main"):
-                return node
-        threshold = min((density[n] for n in path if self.tag[n] not in ("#root", "html")), default=0.0)
-        for node, up in zip(path, path[1:]):
-            beside = [n for n in range(up + 1, self.last[up] + 1) if self.parent[n] == up and n != node and density[n] > 0]
-            if self.tag[node] == "body" or any(density[n] < threshold for n in beside):
-                return node
-        return path[-1]
-
-    def blocks(self, root: int) -> list[str]:
-        """The text blocks below ``root``, white space joined and character references decoded."""
+        threshold = LENIENCE * min((density[n] for n in path if self.tag[n] not in ("#root", "html")), default=0.0)
+        marked = [i for i, n in enumerate(path) if self.tag[n] in ARTICLES]
+        if marked:
+            path = path[marked[-1]:]
+        parts = self._parts(path)
+        runs = [(part, len(list(run))) for part, run in groupby(parts[node] for node, _ in self.texts)]
+        keep, at = [], 0
+        sizes = []
+        for part, length in runs:
+            sizes.append(self._size(at, at + length))
+            at += length
+        for (part, _), (chars, linked) in zip(runs, sizes):
+            own = part in path[1:]  # text between the parts, in none of them
+            dense = chars * math.log(max(chars, 1)) if own else density[part]
+            keep.append(part == path[0] or chars > 2 * linked and dense >= threshold
+                        and (not marked or not own and self._holds(part, ARTICLES)))
+        self._add_neighbours(keep, runs, sizes, path, bool(marked))
+        return [kept for kept, (_, length) in zip(keep, runs) for _ in range(length)]
+
+    def _parts(self, path: list[int]) -> list[int]:
+        """The part of every element: ``path[0]``, a block beside the path, or the path's element whose own text it holds."""
+        above, parts = set(path[1:]), []
+        for node, up in enumerate(self.parent):
+            begins = node in above or node == path[0] or up in above and parts[up] == up and self.tag[node] not in INLINE
+            parts.append(node if begins else parts[up])
+        return parts
+
+    def _size(self, start: int, stop: int) -> tuple[int, int]:
+        """Characters of the uncut texts from ``start`` to ``stop``, and how many of them are in links."""
+        chars = linked = 0
+        for node, text in self.texts[start:stop]:
+            if text and not self.cut[node]:
+                size = len("".join(text.split()))
+                chars += size
+                linked += size * self.in_link[node]
+        return chars, linked
+
+    def _holds(self, part: int, tags: frozenset[str]) -> bool:
+        return any(self.tag[n] in tags and not self.cut[n] for n in range(part, self.last[part] + 1))
+
+    def _add_neighbours(self, keep: list[bool], runs: list[tuple[int, int]], sizes: list[tuple[int, int]],
+                        path: list[int], marked: bool) -> None:
+        """Keeps headings and short paragraphs between kept parts and directly beside them.
+
+        Around a marked article only headings count before it, and nothing after it.
+        """
+        first, last = keep.index(True), len(keep) - 1 - keep[::-1].index(True)
+
+        def prose(i: int, tags: frozenset[str]) -> bool:
+            part, (chars, linked) = runs[i][0], sizes[i]
+            return chars > 2 * linked and (part in path[1:] and not marked or part not in path[1:] and self._holds(part, tags))
+
+        for i in range(first, last):
+            keep[i] = keep[i] or prose(i, HEADINGS | PARAGRAPHS)
+        before = HEADINGS if marked else HEADINGS | PARAGRAPHS
+        for i in range(first - 1, -1, -1):
+            if sizes[i][0] and not prose(i, before):
+                break
+            keep[i] = True
+        for i in range(last + 1, len(keep)):
+            if marked or sizes[i][0] and not (self.tag[runs[i][0]] in PARAGRAPHS and prose(i, PARAGRAPHS)):
+                break
+            keep[i] = True
+
+    def blocks(self) -> list[str]:
+        """The main text's blocks, white space joined and character references decoded."""
         out, now = [], []
-        for node, text in (*self.texts, (root, None)):
+        for (node, text), kept in (*zip(self.texts, self.main() if self.texts else []), ((0, None), True)):
             if text is None:
                 block = " ".join(html.unescape("".join(now)).split())
                 if block:
                     out.append(block)
                 now = []
-            elif root <= node <= self.last[root] and not self.cut[node]:
+            elif kept and not self.cut[node]:
                 now.append(text)
         return out
 
@@ -180,8 +243,7 @@ def main_text(source: str | None) -> str:
     """The page's main text, a line per block; empty for null, empty and textless pages."""
     if not source:
         return ""
-    page = Page(source)
-    return "\n".join(page.blocks(page.main()))
+    return "\n".join(Page(source).blocks())
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -72,6 +72,22 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert got == {1: "Big & new\nA first paragraph that is long enough to matter, with a link.\nShort.", 2: "", 3: "", 4: "a < b"}
 
 
+LONG = "Some words of a long paragraph. " * 14
+
+
+def test_page_text_keeps_headline_and_all_sections():
+    section, short = f"<div>{f'<p>{LONG}</p>' * 4}</div>", f"<div>{f'<p>{LONG[:150]}</p>' * 2}</div>"
+    page = f"<body><ul><li><a href=/>Home</a></ul><div><h1>Headline</h1>{section}<h2>Between</h2>{section}{short}<p>The end.</p></div></body>"
+    long = LONG.strip()
+    assert html_text.main_text(page).split("\n") == ["Headline", *[long] * 4, "Between", *[long] * 4, *[LONG[:150].strip()] * 2, "The end."]
+
+
+@pytest.mark.parametrize("around", ["main", "body"])
+def test_page_text_keeps_all_articles(around):
+    page = f"<{around}><h1>Headline</h1><article><p>{LONG}<p>{LONG}</article><article><p>{LONG}</article></{around}><div><p>All rights reserved</div>"
+    assert html_text.main_text(page).split("\n") == ["Headline", *[LONG.strip()] * 3]
+
+
 def test_period_keeps_every_source_within_one_block(spark):
     shares = {"a": 5, "b": 1, "c": 3, None: 2}
     table = spark.createDataFrame([*shares.items(), ("none", 0)], "source string, share int")
