@@ -3,8 +3,10 @@
 A page becomes a tree of elements. An element's density is its characters per tag, lowered where much
 of the text is in links; the element whose children's densities add up to most is the core of the main
 text. The lowest density between it and the page's body sets the threshold by which parts beside it count
-as text too, and headings and short paragraphs next to such parts belong to them. Elements that by their name, class, id or role are navigation, adverts, notices, forms, reader
-comments and the like are taken out beforehand, so they add neither density nor text.
+as text too, and headings and short paragraphs next to such parts belong to them. Elements that by their
+name, class, id or role are navigation, adverts, notices, forms, reader comments and the like are taken
+out beforehand, so they add neither density nor text. As such names also describe layouts, an element
+with most of the page's text stays whatever it is called.
 """
 
 from __future__ import annotations
@@ -20,15 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp
+MATH = frozenset("""math semantics annotation annotation-xml mi mo mn ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded
+    mphantom mfenced menclose msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction""".split())
+INLINE = MATH | frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp
     small span strike strong sub sup time tt u var wbr img br""".split())
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes")
-ASIDE = frozenset("""nav footer aside form button select option datalist dialog menu object svg canvas audio video math
-    head fieldset""".split())
+ASIDE = frozenset("""nav footer aside button select option datalist dialog menu object svg canvas audio video
+    head annotation annotation-xml""".split())
+WRAPPERS = frozenset(("form", "fieldset"))  # some sites wrap a whole page in one
 HINTS = frozenset("""ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner
     cookie cookies consent gdpr notice notices disclaimer sidebar menu nav navbar navigation breadcrumb breadcrumbs footer
     comment comments disqus replies respond share sharing social related recommended recommendations newsletter subscribe
     signup popup modal overlay login search pagination pager toolbar widget complementary contentinfo alert""".split())
+READER_COMMENTS = frozenset("comments comment-list commentlist disqus_thread replies respond".split())
+#: Characters outside the reader comments that can be a text of their own, which the comments may outweigh.
+SHORT_TEXT = 140
 TOP_HINTS = frozenset("header masthead topbar".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}, "tbody": {"tbody", "thead", "tr", "td", "th"}}
@@ -43,6 +51,8 @@ SCOPE = frozenset("ul ol dl table td th body html article main section div".spli
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _TOKEN_LOOSE = re.compile(r"<(/?)([A-Za-z][^\s/>]*)([^>]*)>")
 _HINTED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", re.IGNORECASE)
+_WORD = re.compile(r"[a-z]*")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
 
 
@@ -51,6 +61,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.cut, self.last = ["#root"], [0], [False], [0]
+        self.hinted: dict[int, bool] = {}  # elements to cut by their names; True: reader comments
         self.texts: list[tuple[int, str | None]] = []  # None: a block begins or ends
         stack, at, end = [0], 0, len(source)
         while at < end:
@@ -89,6 +100,8 @@ class Page:
         self.in_link = [False]
         for node in range(1, len(self.tag)):
             self.in_link.append(self.tag[node] == "a" or self.in_link[self.parent[node]])
+        if self.hinted:
+            self._cut_hinted()
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         closes = CLOSES.get(tag) or ({"p"} if tag not in INLINE else set())
@@ -106,16 +119,29 @@ class Page:
         self.tag.append(tag)
         self.parent.append(up)
         self.last.append(node)
-        self.cut.append(self.cut[up] or tag in ASIDE or tag == "header" and not within or tag not in ("body", "html", "main")
-                        and bool(attributes) and self._hinted(attributes, within))
+        self.cut.append(self.cut[up] or tag in ASIDE or bool(attributes) and tag not in ("body", "html")
+                        and bool(_HIDDEN.search(attributes)))
+        if tag in WRAPPERS or tag == "header" and not within:
+            self.hinted[node] = False
+        elif attributes and tag not in ("body", "html", "main"):
+            names = {n for m in _HINTED.findall(attributes) for n in "".join(m).lower().split()}
+            starts = {_WORD.match(n)[0] for n in names}
+            if starts & HINTS or names & READER_COMMENTS or not within and starts & TOP_HINTS:
+                self.hinted[node] = bool(names & READER_COMMENTS)
         stack.append(node)
 
-    @staticmethod
-    def _hinted(attributes: str, within: bool) -> bool:
-        if re.search(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", attributes, re.IGNORECASE):
-            return True
-        names = {n for m in _HINTED.findall(attributes) for n in re.split(r"[^a-z]+", "".join(m).lower())}
-        return bool(names & HINTS) or not within and bool(names & TOP_HINTS)
+    def _cut_hinted(self) -> None:
+        """Cuts the elements in ``hinted``, but none that holds most of the page's unlinked text."""
+        plain = [0] * len(self.tag)
+        for node, text in self.texts:
+            if text and not self.cut[node] and not self.in_link[node]:
+                plain[node] += len("".join(text.split()))
+        for node in range(len(self.tag) - 1, 0, -1):
+            plain[self.parent[node]] += plain[node]
+        for node in range(1, len(self.tag)):
+            comments, rest = self.hinted.get(node), plain[0] - plain[node]
+            self.cut[node] |= self.cut[self.parent[node]] or comments is not None and (
+                plain[node] <= rest or comments and rest >= SHORT_TEXT)
 
     def _close(self, stack: list[int], tag: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -134,7 +160,8 @@ class Page:
         chars, linked, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
         in_link = self.in_link
         for node in range(1, n):
-            tags[node], links[node] = int(not self.cut[node]), int(self.tag[node] == "a" and not self.cut[node])
+            tags[node] = int(not self.cut[node] and self.tag[node] not in MATH)
+            links[node] = int(not self.cut[node] and self.tag[node] == "a")
         for node, text in self.texts:
             if text and not self.cut[node]:
                 size = len(text) - text.count(" ")

@@ -88,6 +88,21 @@ def test_page_text_keeps_all_articles(around):
     assert html_text.main_text(page).split("\n") == ["Headline", *[LONG.strip()] * 3]
 
 
+@pytest.mark.parametrize("layout", ["class='content has-sidebar'", "class='site no-sidebar'", "class='post comments-open'", "id=sidebar-left"])
+def test_page_text_survives_layout_names(layout):
+    page = f"<body><div class='sidebar'><p>About us and our work</div><div {layout}><p>{LONG}<p>{LONG}</div><div id=comments><p>I disagree</div>"
+    assert html_text.main_text(page).split("\n") == [LONG.strip()] * 2
+
+
+def test_page_text_leaves_out_comments_longer_than_the_text():
+    assert html_text.main_text(f"<body><div><p>{LONG}</div><div id=comments>{f'<p>No! {LONG}' * 5}</div>") == LONG.strip()
+
+
+def test_page_text_keeps_formulas():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><p>{LONG}So {formula} holds.</article>") == f"{LONG}So x=2 holds."
+
+
 def test_period_keeps_every_source_within_one_block(spark):
     shares = {"a": 5, "b": 1, "c": 3, None: 2}
     table = spark.createDataFrame([*shares.items(), ("none", 0)], "source string, share int")
