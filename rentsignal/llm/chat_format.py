@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 Message = tuple[str, str]  # role, text
 Template = Callable[[list[Message]], str]
 
-WINDOW = 32
 END = "</turn>"
 SAFE_COLON = "\\:"
 _CONTROL = re.compile(r"\\|</turn>|#{3,}")
@@ -38,6 +37,13 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+def turn_by_turn(template: Template) -> Template:
+    """Declares that ``template`` renders every turn by itself, whatever stands before it."""
+    template.turn_by_turn = True
+    return template
+
+
+@turn_by_turn
 def marked_turns(messages: list[Message]) -> str:
     """The default template: ``### role: text</turn>`` on a line of its own, control strings escaped."""
     return "".join(f"### {escape(role).replace(':', SAFE_COLON)}: {escape(text)}{END}\n" for role, text in messages)
@@ -69,7 +75,7 @@ def turn_span(template: Template, before: list[Message], earlier: str, message:
     return whole, new, max(0, head), max(0, len(new) - tail), kept
 
 
-def _formatter(template: Template, window: int):
+def _formatter(template: Template, alone: bool):
     def format_turns(batches):
         current, place, before, earlier = None, 0, [], ""
         for batch in batches:
@@ -77,12 +83,11 @@ def _formatter(template: Template, window: int):
             for conv, role, text in zip(*(c.to_pylist() for c in batch.columns[:3])):
                 if conv != current:
                     current, place, before, earlier = conv, 0, [], template([])
-                if len(before) >= window:
-                    before = before[-1:]
-                    earlier = template(before)
                 message = (role or "", text or "")
-                earlier, new, start, stop, kept = turn_span(template, before, earlier, message)
-                before.append(message)
+                whole, new, start, stop, kept = turn_span(template, before, earlier, message)
+                if not alone:
+                    before.append(message)
+                    earlier = whole
                 out.append((conv, place, message[0], new, start, stop, not kept))
                 place += 1
             columns = list(zip(*out)) or [()] * 7
@@ -93,7 +98,7 @@ def _formatter(template: Template, window: int):
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
-                         text: str = "text", template: Template = marked_turns, window: int = WINDOW) -> DataFrame:
+                         text: str = "text", template: Template = marked_turns) -> DataFrame:
     """(conversation, place, role, piece, start, stop, rewrites): one row per turn, each conversation's in order.
 
     A conversation's text is its pieces one after the other; ``piece[start:stop]`` is the turn's own text as the
@@ -101,13 +106,14 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     changed text that stood before it. Turns go by ``turn`` (nulls first), then role and text; repeated rows are
     repeated turns, null roles and texts are empty.
 
-    Turns pass through a task one by one, so a long conversation needs no more memory than a short one. After
-    ``window`` turns the rendering starts anew from the latest turn: a template may look back that far at most.
+    Every turn is rendered with all turns before it, so the work grows with the square of a conversation's length.
+    Templates declared ``turn_by_turn`` get each turn alone: a long conversation then needs no more memory than a
+    short one, and time in proportion to its length.
     """
     ordered = (turns.select(F.col(conversation).cast("long").alias("conversation"), F.col(role).cast("string").alias("role"),
                             F.col(text).cast("string").alias("text"), F.col(turn).alias("turn"))
                .repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text"))
-    return ordered.mapInArrow(_formatter(template, window), "conversation long, place long, role string, piece string, "
+    return ordered.mapInArrow(_formatter(template, getattr(template, "turn_by_turn", False)), "conversation long, place long, role string, piece string, "
                                                             "start long, stop long, rewrites boolean")
 
 

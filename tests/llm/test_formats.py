@@ -39,6 +39,23 @@ def test_rewriting_template_is_detected(spark):
     assert [p["rewrites"] for p in sorted(found, key=lambda p: p["place"])] == [False, True, True]
 
 
+def test_template_sees_all_earlier_turns(spark):
+    def numbered(messages):
+        assert not messages or messages[0][0] == "user"
+        return "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(messages))
+
+    def forgetful(messages):  # drops the first turn's text from the 51st turn on
+        return "".join(f"[{text if i or len(messages) <= 50 else ''}]" for i, (_, text) in enumerate(messages))
+
+    rows = [(1, i, "assistant" if i % 2 else "user", f"text {i}") for i in range(80)]  # made up
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = sorted(chat_format.format_conversations(turns, template=numbered).collect(), key=lambda p: p["place"])
+    assert "".join(p["piece"] for p in found) == numbered([r[2:] for r in rows]) and not any(p["rewrites"] for p in found)
+    assert [p["piece"][p["start"]:p["stop"]] for p in found] == [r[3] for r in rows]
+    found = chat_format.format_conversations(turns, template=forgetful).collect()
+    assert [p["place"] for p in found if p["rewrites"]] == [50]
+
+
 @pytest.mark.parametrize("chunk", [7, 1 << 20])
 def test_archives_round_trip(spark, chunk):
     texts = [*TRICKY, None, "x\r", "\r\n\r\nWARC/1.1\r\n\r\n", "é" * 50, "é" * 50, "\x00\n"]
