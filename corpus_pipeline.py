@@ -38,16 +38,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts the documents into an order in which every stretch holds the sources by their weights."""
+    """Gives the documents an order, by mix_slot, in which every stretch holds the sources by their weights.
+
+    The order is a column, as a table's rows come back in another order than they were written in.
+    """
     size = queries.utf8_size("text") + 1
     shares = mixing.even_shares(docs, "source", size)
     mixed = mixing.mix_sources(docs, "source", "doc_id", size, shares, queries.MIX_BLOCK_BYTES)
     return (mixed.repartitionByRange("mix_slot", F.xxhash64("doc_id"))
-            .sortWithinPartitions("mix_slot", F.xxhash64("doc_id")).select(*docs.columns))
+            .sortWithinPartitions("mix_slot", F.xxhash64("doc_id")).select(*docs.columns, "mix_slot"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds each document's shard."""
+    """Adds each document's shard; within a shard, the documents are to be read by mix_slot."""
     return sharding.assign_shards(docs, "doc_id", queries.SHARDS)
 
 

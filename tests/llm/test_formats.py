@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rentsignal.llm import chat_format, html_text, mixing, sharding, toxicity, warc
 from rentsignal.session import fresh_dir
 
@@ -140,6 +141,21 @@ def test_mixing_keeps_all_rows(spark):
     assert max(Counter(r["mix_slot"] for r in mixed).values()) == 10
 
 
+def test_shards_keep_the_order_of_the_mixture(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "b").otherwise("a").alias("source"),
+                                   F.repeat(F.lit("x"), 20000).alias("text"))
+    out = fresh_dir(spark, "mixture-test")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{out}/mixed")
+    corpus_pipeline.shard(spark, spark.read.parquet(f"{out}/mixed"), "").write.parquet(f"{out}/sharded")
+    rows = spark.read.parquet(f"{out}/sharded").select("doc_id", "source", "shard", "mix_slot").collect()
+    assert len({r["doc_id"] for r in rows}) == len(rows) == 400
+    sources = {r["mix_slot"]: r["source"] for r in rows}
+    weight, seen = 3 ** 0.5 / (1 + 3 ** 0.5), 0
+    for slot in range(80):  # both sources have documents left up to there
+        seen += sources[slot] == "a"
+        assert abs(seen - weight * (slot + 1)) < 1.1
+
+
 @pytest.mark.parametrize("shards", [1, 7, 40, 100])
 def test_more_shards_move_rows_into_the_new_one_only(spark, shards):
     keys = spark.range(3000).select(F.when(F.col("id") > 2, F.col("id")).alias("key"))
