@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rows import CLASSES, label_code
 from ..functions.text import lexicon_words, space_terms
+from .ranking import running_sums
 
 SENTIMENT_CATEGORIES = ("anger", "anticipation", "disgust", "fear", "joy", "sadness",
                         "surprise", "trust", "negative", "positive")
@@ -126,8 +127,10 @@ def unshared_term_totals(totals: DataFrame) -> DataFrame:
     everywhere = (totals.groupBy("term").agg(F.count_distinct("interest_level").alias("k"))
                   .where(F.col("k") == n_classes).select("term"))
     kept = totals.join(everywhere, "term", "left_anti")
-    w = Window.partitionBy("interest_level").orderBy(F.desc("total"), F.asc("term"))
-    return kept.select("interest_level", "term", "total", F.row_number().over(w).cast("int").alias("rank"))
+    ordered = kept.select("interest_level", "term", "total", F.struct((-F.col("total")).alias("total"), "term").alias("_order"),
+                          F.lit(1).alias("_one"))
+    ranked = running_sums(ordered, ["interest_level"], "_order", ["_one"])
+    return ranked.select("interest_level", "term", "total", F.col("cum__one").cast("int").alias("rank"))
 
 
 # ------------------------------------------------------------ features by projection

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rentsignal.functions.rows import seeded_uniform
 from rentsignal.operators.ranking import dense_codes, exact_quantiles, rank_by_uniform, running_sums
+from rentsignal.operators.text import unshared_term_totals
 
 
 def test_rank_by_uniform_matches_sort(spark):
@@ -54,3 +55,18 @@ def test_quantiles_of_mostly_tied_values(spark):
     for p in (0.0, 0.01, 0.5, 0.97, 1.0):
         assert got[None, p] == (1000, pytest.approx(np.quantile(values, p)))
         assert got["y", p] == (1, 1.0)
+
+
+def test_term_ranks_of_a_class_come_from_many_tasks(spark):
+    totals = spark.range(2000).selectExpr("if(id % 4 = 0, 'low', 'high') as interest_level", "concat('t', id) as term", "id % 50 as total")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = unshared_term_totals(totals).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    for level, n in (("low", 500), ("high", 1500)):
+        mine = sorted((r for r in rows if r["interest_level"] == level), key=lambda r: (-r["total"], r["term"]))
+        assert [r["rank"] for r in mine] == list(range(1, n + 1))
+    assert len({r["task"] for r in rows if r["interest_level"] == "high"}) > 1
