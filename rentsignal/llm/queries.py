@@ -5,11 +5,14 @@ Every function takes (spark, folder) and returns one row per document, page, vec
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import chat_format, decontaminate, embedding_dedup, html_text, mixing, repeated_text, sharding, simhash_dedup, toxicity, warc
+from . import (chat_format, decontaminate, embedding_dedup, html_text, mixing, personal_data, repeated_text, sharding, simhash_dedup,
+               token_alignment, toxicity, warc, whitening)
 
 SHARDS = 40
 MIX_BLOCK_BYTES = 1 << 16
@@ -109,3 +112,33 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_text.remove_repeats(table(spark, folder, "documents"), length=400)
     return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the first 16 principal components, each scaled to unit deviation."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=16).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of every document: counts and digest of the certain kinds, and all spans found."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    listed = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    certain = F.transform(F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN)),
+                          lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.CERTAIN]
+    return found.select(F.col("id").alias("doc_id"), *counts,
+                        F.sha2(F.array_join(certain, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(listed, ",").alias("spans"))
+
+
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model line up in every document.
+
+    ``tokenizers`` is the folder of both vocabularies; by default the environment variable TOKENIZER_DIR names it.
+    """
+    where = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(table(spark, folder, "documents"), os.path.join(where, "byte_bpe_50k.json"),
+                                           os.path.join(where, "piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
