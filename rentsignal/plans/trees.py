@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import statistics
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from ..functions.rows import CLASSES, CLASSES_ALPHA, DEFAULT_SEED
 from ..operators import logit as L
 from ..operators import metrics as M
 from ..operators import ctree as CT
+from ..operators import forests as FR
 from ..operators import trees as TR
 from ..operators.sampling import stratified_folds, stratified_split
 from ..session import cut_lineage
@@ -57,32 +57,34 @@ class ForestRun:
         frame = feature_frame(self.ctx, self.ctx.listings, extended=False)
         words = self.ctx.descriptions.select("listing_id", F.col("plain_wordcount").cast("double"))
         frame = frame.join(words, "listing_id").withColumn("time_ofday", _time_index())
-        split = stratified_split(_index_label(frame, CLASSES_ALPHA))
-        return cut_lineage(L.assemble(split, self.features))
+        return cut_lineage(stratified_split(frame))
+
+    @cached_property
+    def train(self) -> FR.Packed:
+        return FR.pack(self.data.where("is_train"), self.features, CLASSES_ALPHA)
 
     @cached_property
-    def model(self):
-        return TR.fit_forest(self.data.where("is_train"), trees=self.trees, seed=self.seed)
+    def model(self) -> FR.Forests:
+        tried = math.ceil(math.sqrt(len(self.features)))
+        return FR.fit_forests(self.train, [FR.Fit(self.trees, tried, self.seed)])
 
     def holdout(self) -> DataFrame:
         return self.data.where(~F.col("is_train"))
 
-    def votes(self, df: DataFrame | None = None) -> DataFrame:
-        src = df if df is not None else self.holdout()
-        return TR.tree_votes(self.model, src, ["listing_id", "interest_level", "label"])
+    def votes(self) -> DataFrame:
+        """(id, label, votes) of the hold-out rows, one vote a tree."""
+        return FR.tree_votes(self.model, FR.pack(self.holdout(), self.features, CLASSES_ALPHA, cuts=self.train.cuts))
+
 
-    def accuracy(self, df: DataFrame) -> float:
-        voted = self.votes(df)
-        pred = TR.majority(F.col("votes"), len(CLASSES_ALPHA))
-        return float(voted.agg(F.avg((pred == F.col("label").cast("int")).cast("double"))).first()[0])
+def _class_name(index: F.Column, classes) -> F.Column:
+    return F.array(*[F.lit(c) for c in classes])[index]
 
 
 def train_eval_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForestRun(spark, data_dir)
-    voted = run.votes()
-    names = F.array(*[F.lit(c) for c in CLASSES_ALPHA])
-    pred = voted.select("interest_level", names[TR.majority(F.col("votes"), 3)].alias("predicted"))
-    return M.confusion_report(pred, "predicted", "interest_level", CLASSES_ALPHA)
+    voted = ForestRun(spark, data_dir).votes()
+    pred = voted.select(_class_name(F.col("label"), CLASSES_ALPHA).alias("interest_level"),
+                        _class_name(TR.majority(F.col("votes"), 3), CLASSES_ALPHA).alias("predicted"))
+    return M.confusion_report(cut_lineage(pred), "predicted", "interest_level", CLASSES_ALPHA)
 
 
 def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,24 +99,25 @@ def forest_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ForestRun(spark, data_dir)
-    imp = run.model.featureImportances.toArray()
-    rows = sorted(zip(run.features, (float(v) for v in imp)), key=lambda r: (-r[1], r[0]))
+    shares = FR.impurity_importance(ForestRun(spark, data_dir).model).collect()
+    rows = sorted(((r.feature, r.importance) for r in shares), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(rows)],
                                  "feature string, importance double, rank int")
 
 
 def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy lost when a feature's values are permuted among the hold-out rows.
+
+    In a seeded random order, every row takes the values of the next one: one shuffle serves all features,
+    and one pass scores each row with each feature replaced in turn.
+    """
     run = ForestRun(spark, data_dir)
-    hold = cut_lineage(run.holdout().drop("features"))
-    base = run.accuracy(L.assemble(hold, run.features))
-    rows = []
-    for f in run.features:
-        shuffled = TR.permuted_column(hold, f, "listing_id", run.seed, f"perm:{f}")
-        acc = run.accuracy(L.assemble(shuffled, run.features))
-        rows.append((f, base, acc, base - acc))
-    return spark.createDataFrame(rows, "feature string, base_accuracy double, permuted_accuracy double, "
-                                       "drop double")
+    lent = [f"lent_{f}" for f in run.features]
+    rows = TR.with_lender(run.holdout(), "listing_id", dict(zip(run.features, lent)), run.seed)
+    packed = FR.pack(rows, [*run.features, *lent], CLASSES_ALPHA, cuts=run.train.cuts * 2)
+    found = {r["feature"]: r["correct"] / r["rows"] for r in FR.permuted_accuracy(run.model, packed).collect()}
+    return spark.createDataFrame([(f, found[-1], found[i], found[-1] - found[i]) for i, f in enumerate(run.features)],
+                                 "feature string, base_accuracy double, permuted_accuracy double, drop double")
 
 
 # ------------------------------------------------------------------ CART
@@ -230,43 +233,42 @@ def train_eval_conditional_tree(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ forest tuning
 
-def grid_search_forest(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def _settings_report(spark: SparkSession, rows: list[tuple], best: tuple, schema: str) -> DataFrame:
+    return spark.createDataFrame([(*r, r is best) for r in rows], f"trees int, features_per_split int, {schema}, best boolean")
+
+
+def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated stratified cross-validation of forest size and features per split.
 
-    Training rows of the split get one fold column per repeat, each from its own
-    seed. For each repeat, fold and features-per-split one forest of the largest
-    size is fitted; a forest of fewer trees is its first trees (the members are
-    grown independently), so both sizes are scored in the same pass over the
-    held-out fold. Fits are independent and run ``parallelism`` at a time.
+    Training rows of the split get one fold per repeat, each from its own seed. For each repeat, fold and
+    number of features one forest of the largest size is grown, all of them in one pass; a smaller forest is
+    its first trees, as trees do not depend on each other.
     """
     run = CartRun(spark, data_dir)
-    folded = run.data.where("is_train").drop("features")
-    for r in range(GRID_REPEATS):
-        folded = stratified_folds(folded, k=GRID_FOLDS, seed=DEFAULT_SEED + r, salt=f"repeat{r}") \
-            .withColumnRenamed("fold", f"fold{r}")
-    folded = cut_lineage(L.assemble(folded, run.features))
-    sizes = sorted(GRID_TREES)
-    tasks = [(r, f, m) for r in range(GRID_REPEATS) for f in range(1, GRID_FOLDS + 1) for m in GRID_FEATURES]
-
-    def one(task):
-        r, f, m = task
-        fold = F.col(f"fold{r}")
-        model = TR.fit_forest(folded.where(fold != f), trees=sizes[-1],
-                              seed=DEFAULT_SEED + 1000 * r + f, subset=str(m))
-        voted = TR.tree_votes(model, folded.where(fold == f), ["label"])
-        label = F.col("label").cast("int")
-        accs = voted.agg(*[F.avg((TR.majority(F.slice("votes", 1, t), len(CLASSES)) == label).cast("double"))
-                           .alias(f"t{t}") for t in sizes]).first()
-        return [(t, m, float(accs[f"t{t}"])) for t in sizes]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = [row for rows in pool.map(one, tasks) for row in rows]
+    folded, columns = run.data.where("is_train"), [f"fold{r}" for r in range(GRID_REPEATS)]
+    for r, column in enumerate(columns):
+        folded = stratified_folds(folded, k=GRID_FOLDS, seed=DEFAULT_SEED + r, salt=f"repeat{r}").withColumnRenamed("fold", column)
+    packed = FR.pack(folded, run.features, CLASSES_ALPHA, marks=tuple(columns))
+    fits = [FR.Fit(max(GRID_TREES), tried, DEFAULT_SEED + 1000 * r + fold, column, fold)
+            for r, column in enumerate(columns) for fold in range(1, GRID_FOLDS + 1) for tried in GRID_FEATURES]
+    scores = [(r["trees"], fits[r["fit"]].tried, r["correct"] / r["rows"])
+              for r in FR.vote_accuracy(FR.fit_forests(packed, fits), GRID_TREES).collect() if r["rows"]]
     rows = []
-    for t in sizes:
-        for m in GRID_FEATURES:
-            accs = [a for tt, mm, a in results if tt == t and mm == m]
-            rows.append([t, m, statistics.fmean(accs), statistics.stdev(accs)])
+    for size in GRID_TREES:
+        for tried in GRID_FEATURES:
+            found = sorted(a for t, m, a in scores if (t, m) == (size, tried))
+            rows.append((size, tried, statistics.fmean(found), statistics.stdev(found)))
     best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))
-    return spark.createDataFrame([(*r, r is best) for r in rows],
-                                 "trees int, features_per_split int, mean_accuracy double, "
-                                 "sd_accuracy double, best boolean")
+    return _settings_report(spark, rows, best, "mean_accuracy double, sd_accuracy double")
+
+
+def grid_search_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same grid by out-of-bag error: one forest per setting on all training rows, each row judged by the trees that never drew it."""
+    run = CartRun(spark, data_dir)
+    packed = FR.pack(run.data.where("is_train"), run.features, CLASSES_ALPHA)
+    fits = [FR.Fit(size, tried, DEFAULT_SEED + size) for size in GRID_TREES for tried in GRID_FEATURES]
+    found = {r["fit"]: r for r in FR.vote_accuracy(FR.fit_forests(packed, fits), GRID_TREES, out_of_bag=True).collect()
+             if r["trees"] == fits[r["fit"]].trees}
+    rows = [(fit.trees, fit.tried, found[i]["rows"], 1 - found[i]["correct"] / found[i]["rows"]) for i, fit in enumerate(fits)]
+    best = min(rows, key=lambda r: (r[3], r[0], r[1]))
+    return _settings_report(spark, rows, best, "oob_rows bigint, oob_error double")
