@@ -175,6 +175,23 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns=CODED_COLUMNS, unseen:
     return out
 
 
+def factor_levels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, level, position, reference) of every distinct value present, ascending from position 1, the reference.
+
+    One pass collects all columns' values, each column's in one array; factors have few.
+    """
+    found = df.agg(*[F.array_sort(F.collect_set(c)).cast("array<string>").alias(c) for c in columns])
+    listed = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("levels")) for c in columns])
+    return (found.select(F.inline(listed)).select("column", F.posexplode("levels").alias("position", "level"))
+            .select("column", "level", (F.col("position") + 1).alias("position"), (F.col("position") == 0).alias("reference")))
+
+
+def level_indicators(levels: DataFrame) -> dict[str, F.Column]:
+    """A 0/1 column named ``<column>_<level>`` for every level but the references."""
+    rows = levels.where("not reference").orderBy("column", "position").collect()
+    return {f"{r['column']}_{r['level']}": F.coalesce((F.col(r["column"]).cast("string") == r["level"]).cast("double"), F.lit(0.0)) for r in rows}
+
+
 # ---------------------------------------------------------------- extended features
 
 def extended_columns(stop_words: list[str], words: list[str]) -> dict[str, F.Column]:

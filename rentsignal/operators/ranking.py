@@ -92,7 +92,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     if not cols:
         raise ValueError("null_safe_join needs at least one key column")
     r = right.select(*[F.col(c).alias(f"_rk_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
+                     *[right[f"`{c}`"] for c in right.columns if c not in cols])
     cond = None
     for c in cols:
         term = left[c].eqNullSafe(r[f"_rk_{c}"])
@@ -100,6 +100,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{c}" for c in cols])
 
 
+def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins on every column name that both tables have; null matches null."""
+    shared = [c for c in left.columns if c in right.columns]
+    if not shared:
+        raise ValueError("the tables have no column in common")
+    return null_safe_join(left, right, shared, how)
+
+
+def row_numbers(df: DataFrame, name: str) -> DataFrame:
+    """Adds each row's number from 1, in the order of the partitions; rows stay where they are."""
+    placed = cut_lineage(df.withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    totals = placed.groupBy(F.lit(1).alias("_all"), part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = _offsets(totals, ["_all"], "_part", {"_n": "_before"}).drop("_all")
+    return (placed.join(F.broadcast(before), part == F.col("_part"))  # one short row a partition
+            .withColumn(name, F.col("_at").bitwiseAND((1 << 33) - 1) + F.col("_before") + 1).drop("_at", "_part", "_before"))
+
+
 def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
     """Linearly interpolated quantiles at position ``p * (n - 1)``, exactly, per group.
 

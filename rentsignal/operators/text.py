@@ -193,6 +193,13 @@ def lexicon_sentiment(listings: DataFrame, lexicon: DataFrame, text_col: str = "
     return matched.groupBy(*keep).agg(*aggs)
 
 
+def row_sentiment(listings: DataFrame, sets: dict[str, list[str]], text_col: str = "description",
+                  keep: tuple[str, ...] = ("listing_id", "interest_level")) -> DataFrame:
+    """``lexicon_sentiment`` counted within each row, without a shuffle; ``sets`` are the lexicon's words by category."""
+    staged = listings.select(*keep, F.coalesce(lexicon_words(F.col(text_col)), F.array().cast("array<string>")).alias("_words"))
+    return staged.select(*keep, *sentiment_columns(F.col("_words"), sets))
+
+
 def lexicon_sets(lexicon: DataFrame) -> dict[str, list[str]]:
     """Word lists per category of a (bounded) lexicon table, for use in projections."""
     rows = lexicon.select("word", "category").distinct().collect()

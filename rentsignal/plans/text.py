@@ -9,12 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import text as T
-from ..session import cut_lineage
+from ..session import cut_lineage, fresh_dir
 from .context import Context
 
 
@@ -126,34 +127,75 @@ def test_term_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return T.lexicon_sentiment(ctx.listings, ctx.table("sentiment_lexicon"))
+    return T.row_sentiment(ctx.listings, T.lexicon_sets(ctx.table("sentiment_lexicon")))
 
 
-def description_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Principal components of the class-term TF-IDF columns (centred, covariance over N).
+@dataclass
+class Components:
+    """Principal components of the class terms' weights: a loading for each term, the terms' means and the variances."""
+    terms: list[str]
+    means: np.ndarray
+    loadings: np.ndarray
+    variances: np.ndarray
+    total: float
 
-    Spark's PCA computes the covariance with one distributed pass; the
-    eigenvalues are its explained-variance shares times the total population
-    variance, which is a second single-pass aggregation.
-    """
-    from pyspark.ml.feature import PCA, VectorAssembler
 
-    m = text_model(spark, data_dir)
+def term_weights(m: TextModel, idf: dict[str, float]) -> DataFrame:
+    """(listing_id, weights): tf-idf by term, without the terms that a listing lacks."""
+    words = T.vocabulary_terms(T.space_terms(F.col("clean_des")), idf)
+    per_term = F.filter(F.array(*[F.struct(F.lit(i).alias("term"), w.alias("weight")) for i, w in enumerate(T.tfidf_columns(F.col("_words"), idf))]),
+                        lambda x: x["weight"] != 0)
+    return m.descriptions.select("listing_id", words.alias("_words")).select("listing_id", per_term.alias("weights"))
+
+
+def components(m: TextModel, k: int = 5) -> tuple[Components, DataFrame]:
+    """The first ``k`` components with the listings' weights they come from.
+
+    Products of two terms' weights are summed over the listings that hold both, so zeros cost nothing;
+    taking off the product of the means turns them into covariances.
+    """
     idf = m.class_idf()
-    terms = sorted(idf)
-    wide = cut_lineage(T.tfidf_wide(m.descriptions, idf, ["listing_id"], prefix=""))
-    total = wide.agg(*[F.var_pop(F.col(f"`{t}`")).alias(f"v{i}") for i, t in enumerate(terms)]).first()
-    total_var = float(sum(v or 0.0 for v in total))
-    vec = VectorAssembler(inputCols=terms, outputCol="v").transform(wide)
-    k = min(k, len(terms))
-    model = PCA(k=k, inputCol="v", outputCol="pc").fit(vec)
-    loadings = model.pc.toArray()
-    shares = model.explainedVariance.toArray()
-    rows = []
-    for j in range(k):
-        col = loadings[:, j]
-        if col[abs(col).argmax()] < 0:
-            col = -col
-        for t, w in zip(terms, col):
-            rows.append((j + 1, t, float(shares[j] * total_var), float(shares[j]), float(w)))
+    terms, weights = sorted(idf), cut_lineage(term_weights(m, idf))
+    size, count = len(terms), weights.count()
+    products, sums = np.zeros((size, size)), np.zeros(size)
+    one = weights.select("weights", F.explode("weights").alias("a"))
+    for r in one.groupBy("a.term").agg(F.sum("a.weight").alias("s")).collect():
+        sums[r["term"]] = r["s"]
+    pairs = one.select("a", F.explode("weights").alias("b")).where("b.term >= a.term")
+    for r in pairs.groupBy(F.col("a.term").alias("i"), F.col("b.term").alias("j")).agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("s")).collect():
+        products[r["i"], r["j"]] = products[r["j"], r["i"]] = r["s"]
+    means = sums / max(count, 1)
+    covariance = products / max(count, 1) - np.outer(means, means)
+    variances, axes = np.linalg.eigh(covariance)
+    variances, axes = np.clip(variances[::-1][:k], 0, None), axes[:, ::-1][:, :k]
+    if size:
+        axes = axes * np.where(axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])] < 0, -1, 1)
+    return Components(terms, means, axes, variances, float(np.trace(covariance))), weights
+
+
+def description_pca(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Variance, share and loadings of the principal components of the class-term weights (covariance over N)."""
+    found, _ = components(text_model(spark, data_dir), k)
+    rows = [(j + 1, term, float(v), float(v / found.total) if found.total else 0.0, float(w))
+            for j, v in enumerate(found.variances) for term, w in zip(found.terms, found.loadings[:, j])]
     return spark.createDataFrame(rows, "component int, term string, variance double, share double, loading double")
+
+
+def description_component_scores(spark: SparkSession, data_dir: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """Writes to ``out``, and returns, where each listing's description lies on the first ``k`` components."""
+    found, weights = components(text_model(spark, data_dir), k)
+    scores = []
+    for j in range(k):
+        if j < len(found.variances):
+            loading = F.array(*[F.lit(float(w)) for w in found.loadings[:, j]])
+            score = F.aggregate("weights", F.lit(0.0), _added(loading)) - F.lit(float(found.means @ found.loadings[:, j]))
+        else:
+            score = F.lit(None).cast("double")
+        scores.append(score.alias(f"pc{j + 1}"))
+    out = out or fresh_dir(spark, "description-scores")
+    weights.select("listing_id", *scores).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _added(loading: F.Column):
+    return lambda total, w: total + w["weight"] * loading[w["term"]]
