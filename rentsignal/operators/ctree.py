@@ -241,11 +241,11 @@ def fit(frame: DataFrame, features: list[str], label: str, k: int,
     return CTree(features=list(features), root=root, levels=level)
 
 
-def predict_expression(tree: CTree) -> F.Column:
-    """The tree as a nested CASE expression giving the class index of each row."""
+def predict_expression(tree: CTree, shares: bool = False) -> F.Column:
+    """The tree as a nested CASE expression giving the class index of each row, or its leaf's class shares."""
     def build(node: CNode) -> F.Column:
         if node.is_leaf:
-            return F.lit(node.prediction)
+            return F.array(*[F.lit(c / sum(node.counts)) for c in node.counts]) if shares else F.lit(node.prediction)
         x = F.col(tree.features[node.feature]).cast("double")
         missing = x.isNull() | F.isnan(x)
         left, right = build(node.left), build(node.right)

@@ -20,7 +20,7 @@ from ..operators import metrics as M
 from ..operators import profile as prof
 from ..operators import text as T
 from ..operators.sampling import stratified_folds, stratified_split
-from ..session import cut_lineage
+from ..session import cut_lineage, fresh_dir
 from .context import Context
 from .features import CLEAN_LISTINGS_SQL
 from .text import TextModel
@@ -125,15 +125,24 @@ def _split_frame(ctx: Context, frame: DataFrame) -> DataFrame:
     return cut_lineage(stratified_split(frame))
 
 
-def train_eval_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_logit(spark: SparkSession, data_dir: str):
+    """The full logit fitted on the training rows, and its class probabilities of the hold-out rows."""
     ctx = Context(spark, data_dir)
     idf = TextModel(ctx).class_idf()
     frame = with_time_dummies(feature_frame(ctx, ctx.listings, sentiment=True, term_idf=idf))
     names = feature_names(ctx, sentiment=True, term_idf=idf)
     data = _split_frame(ctx, L.assemble(L.with_label(frame, "interest_level", CLASSES), names))
     model = L.fit_logit(data.where("is_train"), max_iter=100, tol=1e-7)
-    hold = L.probabilities(model, data.where(~F.col("is_train")), CLASSES, ["listing_id", "interest_level"])
-    hold = hold.withColumn("predicted", M.most_probable(CLASSES))
+    return model, L.probabilities(model, data.where(~F.col("is_train")), CLASSES, ["listing_id", "interest_level"])
+
+
+def train_eval_logit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the fitted model and the hold-out probabilities to ``out`` and reports on the latter."""
+    out = out or fresh_dir(spark, "logit")
+    model, scored = holdout_logit(spark, data_dir)
+    model.write().overwrite().save(f"{out}/model")
+    scored.write.mode("overwrite").parquet(f"{out}/holdout_probabilities")
+    hold = spark.read.parquet(f"{out}/holdout_probabilities").withColumn("predicted", M.most_probable(CLASSES))
     extra = [("log_loss", None, M.log_loss(hold, "interest_level", CLASSES))]
     return M.confusion_report(hold, "predicted", "interest_level", CLASSES, extra)
 
