@@ -8,12 +8,15 @@ grouped aggregation covers all columns at once.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.rows import CLASSES
+from ..session import cut_lineage
 from .ranking import exact_quantiles, null_safe_join, running_sums
 
 
@@ -24,38 +27,41 @@ def _is_missing(df: DataFrame, name: str) -> F.Column:
     return col.isNull()
 
 
+def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> dict[str, int]:
+    """Exact number of distinct non-null values of each column.
+
+    Every column is read, and its values shuffled, by itself, all within one job: a file's other columns are not
+    read for it, and no row is copied.
+    """
+    columns = df.columns if columns is None else columns
+    if not columns:
+        return {}
+    single = [df.select(F.col(f"`{c}`").alias("v")).where("v is not null").distinct().agg(F.lit(c).alias("name"), F.count(F.lit(1)).alias("n"))
+              for c in columns]
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionAll, single).collect()}
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, row count, null count (NaN counts as null), any-missing, exact distinct."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(_is_missing(df, c)).alias(f"_null_{c}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"_dist_{c}"))
-    row = df.agg(*aggs).first()
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_is_missing(df, c)).alias(f"_null_{c}") for c in df.columns]).first()
+    distinct = distinct_counts(df)
     out = [(c, df.schema[c].dataType.simpleString(), int(row["_rows"]), int(row[f"_null_{c}"]),
-            int(row[f"_null_{c}"]) > 0, int(row[f"_dist_{c}"])) for c in df.columns]
+            int(row[f"_null_{c}"]) > 0, distinct[c]) for c in df.columns]
     return df.sparkSession.createDataFrame(
         out, "column_name string, data_type string, row_count bigint, null_count bigint, "
              "any_missing boolean, distinct_count bigint")
 
 
-def approx_distinct_by_column(df: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null values per column.
+def approx_distinct_by_column(df: DataFrame, log_size: int = 14, exact_below: int = 100) -> DataFrame:
+    """Estimate of each column's distinct non-null values from a sketch of 2 ** ``log_size`` counters.
 
-    Arrays are hashed whole. Columns whose estimate is small are recounted
-    exactly in a second, cheap aggregation (few distinct values reduce
-    map-side), so small cardinalities are reported without error.
+    The standard error is about 0.8%. Arrays are compared whole. Columns whose estimate is small are counted exactly.
     """
-    def key(c):
-        col = F.col(f"`{c}`")
-        return F.xxhash64(col) if isinstance(df.schema[c].dataType, (T.ArrayType, T.MapType)) else col
-    keyed = df.select(*[F.when(F.col(f"`{c}`").isNotNull(), key(c)).alias(c) for c in df.columns])
-    row = keyed.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]).first()
-    small = [c for c in df.columns if row[c] <= exact_below]
-    exact = {}
-    if small:
-        r2 = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small]).first()
-        exact = {c: r2[c] for c in small}
-    out = [(c, float(exact.get(c, row[c]))) for c in df.columns]
+    hashed = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))) for c in df.columns]
+    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(h, log_size)).alias(f"c{i}") for i, h in enumerate(hashed)]).first()
+    estimates = dict(zip(df.columns, row))
+    exact = distinct_counts(df, [c for c, n in estimates.items() if (n or 0) <= exact_below])
+    out = [(c, float(exact.get(c, n))) for c, n in estimates.items()]
     return df.sparkSession.createDataFrame(out, "column_name string, estimate double")
 
 
@@ -150,35 +156,47 @@ def histogram(df: DataFrame, col: str, by: str, levels, lower: float, upper: flo
             .select(by, "bin", "bin_low", "bin_high", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+MOMENTS = 24
+
+
 def kernel_density(df: DataFrame, col: str, by: str, lower: float, upper: float,
                    points: int = 512) -> DataFrame:
     """Gaussian kernel density per class on an even grid, Silverman's bandwidth.
 
-    Rows are first collapsed to (class, value, count), so the grid is evaluated
-    once per distinct value rather than once per row; the grid itself is a
-    generated sequence, not a join. A class whose values are all equal has no
-    bandwidth, and its density is null.
+    If a class's quartiles are equal the bandwidth follows from the standard deviation, and if all its values are, from
+    the value. Values are summed up in cells half a bandwidth wide, as powers of their distance from the cell's middle; a
+    Hermite series over these sums gives the density to about 12 digits, so the work on the grid does not grow with the values.
     """
-    x = F.col(col).cast("double")
-    rows = df.select(by, x.alias("_x")).where(F.col("_x").isNotNull())
-    stats = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_x").alias("sd"))
+    spark = df.sparkSession
+    rows = df.select(by, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    stats = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_x").alias("sd"), F.max(F.abs("_x")).alias("top"))
     quart = exact_quantiles(rows, [by], "_x", [0.25, 0.75])
     iqr = quart.groupBy(by).agg((F.max("value") - F.min("value")).alias("iqr"))
-    s = stats.join(iqr, by, "left").where(F.col("n") >= 2)
-    base = F.least(F.col("sd"), F.col("iqr") / 1.34)
-    h = F.when(base > 0, 0.9 * base * F.pow(F.col("n"), -0.2)).otherwise(
-        0.9 * F.col("sd") * F.pow(F.col("n"), -0.2))
-    bw = s.select(by, "n", F.when(h > 0, h).alias("bandwidth"))
-    distinct = rows.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    step = (upper - lower) / (points - 1)
-    g = distinct.join(bw, by).select(by, "_x", "_c", "n", "bandwidth",
-                                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    gx = F.lit(lower) + F.col("point") * F.lit(step)
-    z = (gx - F.col("_x")) / F.col("bandwidth")
-    contrib = F.col("_c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = g.groupBy(by, "point", "n", "bandwidth").agg(F.sum(contrib).alias("_s"))
-    return dens.select(by, F.col("point").cast("int"), (F.lit(lower) + F.col("point") * F.lit(step)).alias("x"),
-                       "bandwidth", (F.col("_s") / (F.col("n") * F.col("bandwidth"))).alias("density"))
+    widths = []
+    for r in null_safe_join(stats.where("n >= 2"), iqr, [by]).collect():
+        spread = next((s for s in (min(r["sd"], r["iqr"] / 1.34), r["sd"], r["top"]) if s > 0), None)
+        if spread:
+            widths.append((r[by], r["n"], 0.9 * spread * r["n"] ** -0.2))
+    kind = df.schema[by].dataType.simpleString()
+    known = spark.createDataFrame(widths, f"_by {kind}, n long, h double")
+    cell = F.floor(F.col("_x") / F.col("h") * 2)
+    off = F.col("_x") / F.col("h") - (F.col("_cell") + 0.5) / 2
+    sums = (rows.join(F.broadcast(known), F.col(by).eqNullSafe(F.col("_by"))).withColumn("_cell", cell).withColumn("_off", off)
+            .groupBy("_by", "_cell").agg(F.array(*[F.sum(F.pow("_off", F.lit(float(k)))) for k in range(MOMENTS)]).alias("sums")))
+    grid, cells, out = np.linspace(lower, upper, points), sums.collect(), []
+    for group, n, h in widths:
+        total = np.zeros(points)
+        for r in cells:
+            if r["_by"] == group:
+                u = grid / h - (r["_cell"] + 0.5) / 2
+                before, term, series = np.zeros(points), np.exp(-0.5 * u * u), np.zeros(points)
+                for k, moment in enumerate(r["sums"]):  # term: the k-th Hermite polynomial over k!, times the kernel
+                    series += term * moment
+                    before, term = term, (u * term - before) / (k + 1)
+                total += series
+        density = np.maximum(total, 0) / (n * h * math.sqrt(2 * math.pi))
+        out += [(group, i, float(x), h, float(d)) for i, (x, d) in enumerate(zip(grid, density))]
+    return spark.createDataFrame(out, f"{by} {kind}, point int, x double, bandwidth double, density double")
 
 
 def geo_grid_counts(df: DataFrame, by: str, cell: float = 0.01) -> DataFrame:
@@ -230,20 +248,14 @@ def feature_roles(df: DataFrame, max_levels: int = 10) -> DataFrame:
     ``bin``: exactly two numeric values summing to 1 (booleans count as 0/1);
     ``factor``: at least 3 and fewer than ``max_levels`` values; otherwise ``num``.
     """
-    aggs = []
-    numeric = {}
-    for c in df.columns:
-        dt = df.schema[c].dataType
-        is_num = isinstance(dt, (T.NumericType, T.BooleanType))
-        numeric[c] = is_num
-        col = F.col(f"`{c}`").cast("double") if is_num else F.col(f"`{c}`")
-        aggs.append(F.count_distinct(col).alias(f"d_{c}"))
-        if is_num:
-            aggs += [F.min(col).alias(f"lo_{c}"), F.max(col).alias(f"hi_{c}")]
-    row = df.agg(*aggs).first()
+    numeric = {c: isinstance(df.schema[c].dataType, (T.NumericType, T.BooleanType)) for c in df.columns}
+    df = cut_lineage(df.select(*[F.col(f"`{c}`").cast("double").alias(c) if numeric[c] else F.col(f"`{c}`") for c in df.columns]))
+    distinct = distinct_counts(df)
+    row = df.agg(F.count(F.lit(1)), *[f(F.col(f"`{c}`")).alias(f"{name}_{c}") for c in df.columns if numeric[c]
+                                      for f, name in ((F.min, "lo"), (F.max, "hi"))]).first()
     out = []
     for c in df.columns:
-        d = int(row[f"d_{c}"])
+        d = distinct[c]
         if d == 2 and numeric[c] and abs(row[f"lo_{c}"] + row[f"hi_{c}"] - 1.0) < 1e-12:
             role = "bin"
         elif 3 <= d < max_levels:

@@ -12,7 +12,6 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.sampling import stratified_split
-from ..sources.csv_files import write_submission
 from . import features, scoring, text
 from .context import Context
 from .modeling import ctx_lexicon
@@ -79,8 +78,3 @@ def save_trees(spark: SparkSession, data_dir: str, out: str) -> None:
     _write(spark.createDataFrame([(f, cuts.tolist()) for f, cuts in zip(run.features, run.train.cuts)], "feature string, cuts array<double>"),
            f"{out}/forest/features")
     _write(cart_leaf_rules(spark, data_dir), f"{out}/tree_leaves")
-
-
-def write_forest_submission(spark: SparkSession, data_dir: str, out: str) -> None:
-    """The forest's class probabilities of all unlabelled listings as a CSV table, id first."""
-    write_submission(scoring.score_submission_forest(spark, data_dir), out, "listing_id", ["high", "low", "medium"])

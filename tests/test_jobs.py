@@ -1,8 +1,9 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from rentsignal.operators import trees as TR
-from rentsignal.operators.profile import drift, kernel_density
-from rentsignal.plans import jobs, trees
+from rentsignal.operators.profile import column_profile, drift, feature_roles, kernel_density
+from rentsignal.plans import jobs, scoring, trees
 from rentsignal.plans.context import Context
 from rentsignal.session import fresh_dir
 
@@ -47,11 +48,41 @@ def test_small_nodes_are_leaves_and_rules_cover_all_rows(spark):
         assert [table.where(rule).where(F.col("label") == c).count() for c in (0, 1)] == counts
 
 
-def test_density_of_equal_values_is_null(spark):
-    rows = [("same", 5.0)] * 4 + [("spread", float(i)) for i in range(9)]
-    got = kernel_density(spark.createDataFrame(rows, "g string, v double"), "v", "g", 0.0, 10.0, 11).collect()
-    assert {r["g"] for r in got} == {"same", "spread"}
-    assert all((r["density"] is None) == (r["g"] == "same") for r in got)
+def test_density_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(2)
+    groups = {"same": [5.0] * 4, "quartiles equal": [3.0] * 30 + [1.0, 9.0], "spread": (rng.lognormal(1, 0.6, 3000) * 100).round().tolist(), "one": [1.0]}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("spread", None)]
+    got = kernel_density(spark.createDataFrame(rows, "g string, v double"), "v", "g", 0.0, 1000.0, 101).toPandas()
+    assert set(got["g"]) == {"same", "quartiles equal", "spread"}
+    for name, found in got.groupby("g"):
+        x, n = np.array(groups[name]), len(groups[name])
+        low, high = np.quantile(x, [0.25, 0.75])
+        sd = x.std(ddof=1)
+        h = 0.9 * (min(sd, (high - low) / 1.34) or sd or x[0]) * n ** -0.2
+        found = found.sort_values("point")
+        direct = np.exp(-0.5 * ((found["x"].to_numpy()[:, None] - x) / h) ** 2).sum(axis=1) / (n * h * np.sqrt(2 * np.pi))
+        assert np.allclose(found["bandwidth"], h) and np.allclose(found["density"], direct, rtol=1e-9, atol=1e-13)
+
+
+def test_profile_counts_values_exactly(spark):
+    rows = [(1, 1.0, [1, 2], True), (1, float("nan"), [2, 1], False), (None, None, [1, 2], None), (3, 1.0, None, True)]
+    found = {r["column_name"]: r for r in column_profile(spark.createDataFrame(rows, "a int, b double, `c.d` array<int>, e boolean")).collect()}
+    assert {c: (r["row_count"], r["null_count"], r["any_missing"]) for c, r in found.items()} == {
+        "a": (4, 1, True), "b": (4, 2, True), "c.d": (4, 1, True), "e": (4, 1, True)}
+    assert (found["a"]["distinct_count"], found["c.d"]["distinct_count"], found["e"]["distinct_count"]) == (2, 2, 2)
+
+
+def test_roles_follow_the_number_of_values(spark):
+    rows = [(i % 2, i % 2 == 0, i % 3, i % 2 + 1, str(i % 2), i % 10, "x") for i in range(40)] + [(None,) * 7]
+    table = spark.createDataFrame(rows, "bit int, flag boolean, three int, pair int, text string, ten int, one string")
+    assert {r["column_name"]: (r["distinct_count"], r["role"]) for r in feature_roles(table).collect()} == {
+        "bit": (2, "bin"), "flag": (2, "bin"), "three": (3, "factor"), "pair": (2, "num"), "text": (2, "num"), "ten": (10, "num"), "one": (1, "num")}
+
+
+def test_forest_categories_by_their_values(spark):
+    rows = [(float(i % 2), i % 3 * 1.5, i % 2 + 1.0, float(i % 4), 7.0) for i in range(24)]
+    names = ["bit", "three", "pair", "four", "one"]
+    assert scoring.few_valued(spark.createDataFrame(rows, names), names) == {"bit", "three"}
 
 
 def test_cart_rules_partition_the_training_rows(spark, sf0001):
