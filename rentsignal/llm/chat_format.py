@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 Message = tuple[str, str]  # role, text
 Template = Callable[[list[Message]], str]
 
+VERIFIED_CHARS = 1 << 22
+
 END = "</turn>"
 SAFE_COLON = "\\:"
 _CONTROL = re.compile(r"\\|</turn>|#{3,}")
@@ -75,25 +77,88 @@ def turn_span(template: Template, before: list[Message], earlier: str, message:
     return whole, new, max(0, head), max(0, len(new) - tail), kept
 
 
+class Renderer:
+    """Renders one conversation, turn by turn; ``ready`` are the finished rows.
+
+    A turn's piece is what the output gains when the turn is added to all before it. For a template declared to render
+    turns independently, each turn is rendered alone, and the declaration is verified: after 1, 2, 4, 8 and so on turns and
+    at the end, the whole prefix must equal the pieces so far. Rows wait for that. If it fails, the turns since the last
+    success, and all later ones, are rendered with all turns before them. Prefixes are verified up to ``VERIFIED_CHARS``
+    characters, so a conversation of any length keeps within bounded memory.
+    """
+
+    def __init__(self, template: Template, alone: bool):
+        self.template, self.alone, self.trusted = template, alone, False
+        self.before, self.earlier, self.place = [], template([]), 0
+        self.waiting: list[tuple[Message, tuple]] = []
+        self.chars, self.ready = 0, []
+
+    def add(self, message: Message) -> None:
+        if not self.alone:
+            self.earlier, *found = turn_span(self.template, self.before, self.earlier, message)
+            self.before.append(message)
+            self._finish(message, found)
+            return
+        _, *found = turn_span(self.template, [], self.template([]), message)
+        if self.trusted:
+            self._finish(message, found)
+            return
+        self.waiting.append((message, found))
+        self.chars += len(found[0])
+        turns = len(self.before) + len(self.waiting)
+        self.trusted = self.chars > VERIFIED_CHARS
+        if self.trusted or turns & (turns - 1) == 0:
+            self.verify()
+        if self.alone and self.trusted:
+            self.before, self.earlier = [], ""
+
+    def verify(self) -> None:
+        """Lets the waiting rows go if the whole prefix is made of the turns' own pieces, else renders them anew."""
+        waiting, self.waiting = self.waiting, []
+        if not waiting:
+            return
+        whole = self.template([*self.before, *(message for message, _ in waiting)])
+        self.alone = whole == self.earlier + "".join(found[0] for _, found in waiting)
+        for message, found in waiting:
+            if self.alone:
+                self.before.append(message)
+                self._finish(message, found)
+            else:
+                self.add(message)
+        if self.alone:
+            self.earlier = whole
+
+    def _finish(self, message: Message, found: list) -> None:
+        new, start, stop, kept = found
+        self.ready.append((self.place, message[0], new, start, stop, not kept))
+        self.place += 1
+
+
 def _formatter(template: Template, alone: bool):
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
+    names = ["conversation", "place", "role", "piece", "start", "stop", "rewrites"]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], names=names)
+
     def format_turns(batches):
-        current, place, before, earlier = None, 0, [], ""
+        current, renderer = None, None
         for batch in batches:
             out = []
             for conv, role, text in zip(*(c.to_pylist() for c in batch.columns[:3])):
-                if conv != current:
-                    current, place, before, earlier = conv, 0, [], template([])
-                message = (role or "", text or "")
-                whole, new, start, stop, kept = turn_span(template, before, earlier, message)
-                if not alone:
-                    before.append(message)
-                    earlier = whole
-                out.append((conv, place, message[0], new, start, stop, not kept))
-                place += 1
-            columns = list(zip(*out)) or [()] * 7
-            kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["conversation", "place", "role", "piece", "start", "stop", "rewrites"])
+                if renderer is None or conv != current:
+                    if renderer:
+                        renderer.verify()
+                        out += [(current, *row) for row in renderer.ready]
+                    current, renderer = conv, Renderer(template, alone)
+                renderer.add((role or "", text or ""))
+            if renderer:
+                out += [(current, *row) for row in renderer.ready]
+                renderer.ready = []
+            yield table(out)
+        if renderer:
+            renderer.verify()
+            yield table([(current, *row) for row in renderer.ready])
     return format_turns
 
 
@@ -106,9 +171,11 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     changed text that stood before it. Turns go by ``turn`` (nulls first), then role and text; repeated rows are
     repeated turns, null roles and texts are empty.
 
+    Turns without a conversation id form a conversation of their own.
+
     Every turn is rendered with all turns before it, so the work grows with the square of a conversation's length.
-    Templates declared ``turn_by_turn`` get each turn alone: a long conversation then needs no more memory than a
-    short one, and time in proportion to its length.
+    Templates declared ``turn_by_turn`` get each turn alone and whole prefixes of doubling length as a check (see
+    ``Renderer``): time is then in proportion to a conversation's length, and memory bounded.
     """
     ordered = (turns.select(F.col(conversation).cast("long").alias("conversation"), F.col(role).cast("string").alias("role"),
                             F.col(text).cast("string").alias("text"), F.col(turn).alias("turn"))
@@ -122,13 +189,13 @@ def _digests(batches):
     def row():
         return [conv, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
 
-    conv, done = None, []
+    started, conv, done = False, None, []
     for batch in batches:
         for name, place, piece, start, stop in zip(*(batch.column(c).to_pylist() for c in ("conversation", "place", "piece", "start", "stop"))):
             if place == 0:
-                if conv is not None:
+                if started:
                     done.append(row())
-                conv, n, loss_chars, chars, turns, loss = name, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+                started, conv, n, loss_chars, chars, turns, loss = True, name, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
             for role, text in read_turns(piece):
                 turns.update(f"{role}\n{text}\n".encode())
                 n += 1
@@ -140,7 +207,7 @@ def _digests(batches):
         if len(done) > 1000:
             yield _table(done)
             done = []
-    if conv is not None:
+    if started:
         done.append(row())
     yield _table(done)
 

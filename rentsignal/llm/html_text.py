@@ -37,6 +37,9 @@ HINTS = frozenset("""ad ads adv advert adverts advertisement advertising adsense
 READER_COMMENTS = frozenset("comments comment-list commentlist disqus_thread replies respond".split())
 #: Characters outside the reader comments that can be a text of their own, which the comments may outweigh.
 SHORT_TEXT = 140
+#: Words that say nothing of an element's use. Inside an article, a name counts only if its other words are all in HINTS.
+NEUTRAL = frozenset("""box bar button buttons link links list item items block wrap wrapper container inner outer section area unit slot
+    articles posts stories top bottom left right""".split())
 TOP_HINTS = frozenset("header masthead topbar".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}, "tbody": {"tbody", "thead", "tr", "td", "th"}}
@@ -47,12 +50,15 @@ ARTICLES = frozenset(("article", "main"))
 #: sections with shorter paragraphs do not reach.
 LENIENCE = 0.25
 SCOPE = frozenset("ul ol dl table td th body html article main section div".split())
+STOPS = SCOPE | {"p"} | frozenset().union(*CLOSES.values())  # where a search for an element to close may end
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+# A quote counts only where a value begins; elsewhere in a tag it is a character like any other.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>""", re.DOTALL)
 _TOKEN_LOOSE = re.compile(r"<(/?)([A-Za-z][^\s/>]*)([^>]*)>")
 _HINTED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]*")
+_WORDS = re.compile(r"[a-z]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW}
 
 
@@ -63,6 +69,9 @@ class Page:
         self.tag, self.parent, self.cut, self.last = ["#root"], [0], [False], [0]
         self.hinted: dict[int, bool] = {}  # elements to cut by their names; True: reader comments
         self.texts: list[tuple[int, str | None]] = []  # None: a block begins or ends
+        self.inside = [False]  # whether an element lies in an article
+        self.places: dict[str, list[int]] = {}  # places in the stack of the open elements, by tag
+        self.blocks_at, self.stops_at = [0], [0]  # places of those that are not inline, and of those in STOPS
         stack, at, end = [0], 0, len(source)
         while at < end:
             mark = source.find("<", at)
@@ -105,17 +114,18 @@ class Page:
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         closes = CLOSES.get(tag) or ({"p"} if tag not in INLINE else set())
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in reversed(self.stops_at if closes else ()):
             name = self.tag[stack[depth]]
             if name in closes:
-                del stack[depth:]
+                self._pop(stack, depth)
                 break
             if name in SCOPE:
                 break
         if tag not in INLINE:
             self.texts.append((stack[-1], None))
         node, up = len(self.tag), stack[-1]
-        within = any(self.tag[n] in ("article", "main") for n in stack)
+        within = self.inside[up]
+        self.inside.append(within or tag in ARTICLES)
         self.tag.append(tag)
         self.parent.append(up)
         self.last.append(node)
@@ -125,11 +135,33 @@ class Page:
             self.hinted[node] = False
         elif attributes and tag not in ("body", "html", "main"):
             names = {n for m in _HINTED.findall(attributes) for n in "".join(m).lower().split()}
-            starts = {_WORD.match(n)[0] for n in names}
-            if starts & HINTS or names & READER_COMMENTS or not within and starts & TOP_HINTS:
+            if any(self._hints(n, within) for n in names) or names & READER_COMMENTS:
                 self.hinted[node] = bool(names & READER_COMMENTS)
+        self.places.setdefault(tag, []).append(len(stack))
+        for places, tags in ((self.blocks_at, tag not in INLINE), (self.stops_at, tag in STOPS)):
+            if tags:
+                places.append(len(stack))
         stack.append(node)
 
+    @staticmethod
+    def _hints(name: str, within: bool) -> bool:
+        """Whether a class, id or role names something beside the main text.
+
+        Its first word decides; in an article all do, as its own parts may be called search-method or social-history.
+        """
+        if within:
+            words = set(_WORDS.findall(name))
+            return bool(words & HINTS) and words <= HINTS | NEUTRAL
+        return _WORD.match(name)[0] in HINTS | TOP_HINTS
+
+    def _pop(self, stack: list[int], depth: int) -> None:
+        """Closes all open elements from ``depth`` on."""
+        for place in range(len(stack) - 1, depth - 1, -1):
+            self.places[self.tag[stack.pop()]].pop()
+            for places in (self.blocks_at, self.stops_at):
+                if places[-1] == place:
+                    places.pop()
+
     def _cut_hinted(self) -> None:
         """Cuts the elements in ``hinted``, but none that holds most of the page's unlinked text."""
         plain = [0] * len(self.tag)
@@ -144,15 +176,11 @@ class Page:
                 plain[node] <= rest or comments and rest >= SHORT_TEXT)
 
     def _close(self, stack: list[int], tag: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            name = self.tag[stack[depth]]
-            if name == tag:
-                if tag not in INLINE:
-                    self.texts.append((stack[-1], None))
-                del stack[depth:]
-                return
-            if tag in INLINE and name not in INLINE:
-                return
+        places = self.places.get(tag)
+        if places and (tag not in INLINE or places[-1] > self.blocks_at[-1]):
+            if tag not in INLINE:
+                self.texts.append((stack[-1], None))
+            self._pop(stack, places[-1])
 
     def densities(self) -> tuple[list[float], list[float]]:
         """Composite text density of every element, and the sum over its children."""
@@ -192,7 +220,7 @@ class Page:
         marked = [i for i, n in enumerate(path) if self.tag[n] in ARTICLES]
         if marked:
             path = path[marked[-1]:]
-        parts = self._parts(path)
+        parts, above = self._parts(path), set(path[1:])
         runs = [(part, len(list(run))) for part, run in groupby(parts[node] for node, _ in self.texts)]
         keep, at = [], 0
         sizes = []
@@ -200,11 +228,11 @@ class Page:
             sizes.append(self._size(at, at + length))
             at += length
         for (part, _), (chars, linked) in zip(runs, sizes):
-            own = part in path[1:]  # text between the parts, in none of them
+            own = part in above  # text between the parts, in none of them
             dense = chars * math.log(max(chars, 1)) if own else density[part]
             keep.append(part == path[0] or chars > 2 * linked and dense >= threshold
                         and (not marked or not own and self._holds(part, ARTICLES)))
-        self._add_neighbours(keep, runs, sizes, path, bool(marked))
+        self._add_neighbours(keep, runs, sizes, above, bool(marked))
         return [kept for kept, (_, length) in zip(keep, runs) for _ in range(length)]
 
     def _parts(self, path: list[int]) -> list[int]:
@@ -229,7 +257,7 @@ class Page:
         return any(self.tag[n] in tags and not self.cut[n] for n in range(part, self.last[part] + 1))
 
     def _add_neighbours(self, keep: list[bool], runs: list[tuple[int, int]], sizes: list[tuple[int, int]],
-                        path: list[int], marked: bool) -> None:
+                        above: set[int], marked: bool) -> None:
         """Keeps headings and short paragraphs between kept parts and directly beside them.
 
         Around a marked article only headings count before it, and nothing after it.
@@ -238,7 +266,7 @@ class Page:
 
         def prose(i: int, tags: frozenset[str]) -> bool:
             part, (chars, linked) = runs[i][0], sizes[i]
-            return chars > 2 * linked and (part in path[1:] and not marked or part not in path[1:] and self._holds(part, tags))
+            return chars > 2 * linked and (part in above and not marked or part not in above and self._holds(part, tags))
 
         for i in range(first, last):
             keep[i] = keep[i] or prose(i, HEADINGS | PARAGRAPHS)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 from collections import Counter
 
 import pytest
@@ -57,6 +58,24 @@ def test_template_sees_all_earlier_turns(spark):
     assert [p["place"] for p in found if p["rewrites"]] == [50]
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 20])
+def test_false_declaration_is_found(spark, length):
+    def numbered(messages):  # turns from the sixth on depend on their place
+        return "".join(f"{max(i, 5)}. {role}: {text}\n" for i, (role, text) in enumerate(messages))
+
+    rows = [(c, i, "user", f"text {i}") for c in (1, 2) for i in range(length)]  # made up
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    honest = chat_format.format_conversations(turns, template=numbered).collect()
+    assert sorted(chat_format.format_conversations(turns, template=chat_format.turn_by_turn(lambda m: numbered(m))).collect()) == sorted(honest)
+
+
+def test_turns_without_conversation_are_kept(spark):
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")], "conv_id long, turn long, role string, text string")
+    back = {r["conversation"]: r["n_turns"] for r in chat_format.read_back(chat_format.format_conversations(turns)).collect()}
+    assert back == {None: 2, 1: 1}
+    assert chat_format.read_back(chat_format.format_conversations(turns.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("chunk", [7, 1 << 20])
 def test_archives_round_trip(spark, chunk):
     texts = [*TRICKY, None, "x\r", "\r\n\r\nWARC/1.1\r\n\r\n", "é" * 50, "é" * 50, "\x00\n"]
@@ -116,6 +135,24 @@ def test_page_text_leaves_out_comments_longer_than_the_text():
     assert html_text.main_text(f"<body><div><p>{LONG}</div><div id=comments>{f'<p>No! {LONG}' * 5}</div>") == LONG.strip()
 
 
+@pytest.mark.parametrize("attribute", ["title=it's", "title='a > b'", 'title="it\'s"', "data-x=5' 6\" tall", "class=social-history", "id=search-method"])
+def test_page_text_keeps_paragraphs_with_odd_attributes(attribute):
+    page = f"<nav>Home</nav><article><p {attribute}>First.</p><section {attribute}><p>{LONG}</p></section><p>Don't stop.</p></article>"
+    assert html_text.main_text(page).split("\n") == ["First.", LONG.strip(), "Don't stop."]
+
+
+@pytest.mark.parametrize("name", ["share", "ad-slot", "related-links", "newsletter"])
+def test_page_text_leaves_out_asides_in_articles(name):
+    assert html_text.main_text(f"<article><p>{LONG}</p><div class='{name}'><p>Buy now</p></div></article>") == LONG.strip()
+
+
+@pytest.mark.parametrize("tags", ["<font>", "<font><p>x", "<center>", "<div>", "<b><div></b>", "<a title='"])
+def test_unclosed_tags_take_time_in_proportion(tags):
+    start = time.monotonic()
+    html_text.main_text(tags * 100_000 + f"<p>{LONG}")
+    assert time.monotonic() - start < 15
+
+
 def test_page_text_keeps_formulas():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
     assert html_text.main_text(f"<article><p>{LONG}So {formula} holds.</article>") == f"{LONG}So x=2 holds."
