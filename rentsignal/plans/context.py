@@ -7,7 +7,7 @@ description table and the fitted word lists are also shared by every query of
 a session on the same folder: the tables are persisted (memory, spilling to
 disk) the first time they are used, so later queries skip intake, JSON parsing
 and text cleaning; a lost executor recomputes its blocks from the plan.
-``release_shared`` unpersists them.
+Tables written anew are cleaned anew. ``release_shared`` unpersists them.
 """
 
 from __future__ import annotations
@@ -26,8 +26,18 @@ from ..sources.tables import read_table, stop_word_list
 _SHARED: dict = {}
 
 
+def _written(spark: SparkSession, data_dir: str) -> tuple[int, ...]:
+    """When the folder's listing tables were last changed; -1 for one that is missing."""
+    conf, found = spark._jsparkSession.sessionState().newHadoopConf(), []
+    for name in ("train_listings", "test_listing_files", "stop_words"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        found.append(files.getFileStatus(path).getModificationTime() if files.exists(path) else -1)
+    return tuple(found)
+
+
 def _shared(spark: SparkSession, data_dir: str, name: str, build: Callable):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    key = (spark.sparkContext.applicationId, data_dir, name, _written(spark, data_dir))
     if key not in _SHARED:
         value = build()
         if isinstance(value, DataFrame):

@@ -1,4 +1,14 @@
 from rentsignal.plans.context import Context, release_shared
+from rentsignal.session import fresh_dir
+
+
+def test_changed_tables_are_read_anew(spark, sf0001):
+    folder = fresh_dir(spark, "changing")
+    rows = spark.read.parquet(f"{sf0001}/train_listings.parquet")
+    rows.write.parquet(f"{folder}/train_listings.parquet")
+    before = Context(spark, folder).listings.count()
+    rows.limit(40).write.mode("overwrite").parquet(f"{folder}/train_listings.parquet")
+    assert 0 < Context(spark, folder).listings.count() <= 40 < before
 
 
 def test_queries_of_a_session_share_persisted_tables(spark, sf0001):
