@@ -86,7 +86,7 @@ def piece_reader(source: bytes) -> TokenReader:
     return TokenReader(lambda texts: model.encode(texts, num_threads=1), tokens)
 
 
-_READERS: dict[str, tuple[TokenReader, TokenReader, list[bytes]]] = {}  # made once per task process
+_READERS: dict[str, tuple[TokenReader, TokenReader, list[bytes]]] = {}  # made once per task
 
 
 def readers(first: bytes, second: bytes) -> tuple[TokenReader, TokenReader, list[bytes]]:
