@@ -1,9 +1,10 @@
 """Near-duplicate vectors by randomly rotated binary codes.
 
 A unit vector is turned by a random rotation and kept as one sign bit per coordinate, together with a
-correction factor, the inner product of the vector and its code. Code and factor give an unbiased
-estimate of the cosine with any other vector, and a bound on the estimate's error. Only pairs whose
-cosine may reach the threshold by that bound are worked out exactly.
+correction factor, the inner product of the vector and its code. Beside them stand the turned coordinates,
+rounded at random to four bits. The code of one vector, divided by its factor, and the rounded coordinates
+of another give an unbiased estimate of their cosine, and a bound on the estimate's error. Only vectors
+that may reach the threshold with another one by that bound are fetched whole and worked out exactly.
 
 Pairs to estimate are those that agree in all bits of at least one of several groups of rotated sign
 bits. How many bits a group has follows from the number of vectors, and how many groups there are from
@@ -19,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, fresh_dir
 from .common import connected_components, whole_groups
 
 BUCKET_ROWS = 32
 SPLIT_ROWS = 2048
 BLOCK = 512
-DEVIATIONS = 4.0
-
+DEVIATIONS = 4.5
+LEVELS = 7  # rounded coordinates run from -LEVELS to LEVELS
 
 _ROTATIONS: dict[tuple[int, int], np.ndarray] = {}  # made once per task process
 
@@ -47,41 +48,86 @@ def search_plan(vectors: int, threshold: float, recall: float) -> tuple[int, int
     return width, max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(agree, 1 - 1e-9))))
 
 
-def _bucketed(width: int, groups: int):
-    def keys(batches):
+def encode(turned: np.ndarray) -> bytes:
+    """Sign bits, four-bit coordinates, correction factor and step of a turned unit vector."""
+    dimension = len(turned)
+    factor, step = np.abs(turned).sum() / math.sqrt(dimension), np.abs(turned).max() / LEVELS
+    shift = np.random.default_rng(dimension).random(dimension)  # the same in every task, so a repeated task gives the same codes
+    levels = np.clip(np.floor(turned / step + shift), -LEVELS, LEVELS).astype(np.int8) + LEVELS
+    levels = np.r_[levels, np.zeros(dimension % 2, np.int8)].astype(np.uint8)
+    return (np.packbits(turned > 0).tobytes() + (levels[::2] << 4 | levels[1::2]).tobytes()
+            + np.array([factor, step], np.float32).tobytes())
+
+
+class Codes:
+    """Packed codes of vectors of one ``dimension``, opened for estimates."""
+
+    def __init__(self, packed: list[bytes], dimension: int):
+        raw = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
+        bits = -(-dimension // 8)
+        self.signs = (np.unpackbits(raw[:, :bits], axis=1, count=dimension) * np.float32(2) - 1) / np.float32(math.sqrt(dimension))
+        levels = np.stack([raw[:, bits:-8] >> 4, raw[:, bits:-8] & 15], axis=2).reshape(len(packed), -1)[:, :dimension]
+        self.factor, self.step = np.ascontiguousarray(raw[:, -8:]).view(np.float32).T
+        self.values = (levels - np.float32(LEVELS)) * self.step[:, None]
+        self.signs /= self.factor[:, None]
+
+    def may_link(self, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether the vectors ``a`` and ``b`` can have a cosine of ``threshold`` or more, by the estimates' bounds."""
+        estimate = (self.signs[a] @ self.values[b].T + self.values[a] @ self.signs[b].T) / 2
+        beside = (1 - max(threshold, 0.0) ** 2) / max(self.signs.shape[1] - 1, 1)
+        turn = np.maximum(1 / self.factor ** 2 - 1, 0) * beside
+        error = (np.sqrt(turn[a][:, None] + (self.step[b][None, :] / self.factor[a][:, None] / 2) ** 2)
+                 + np.sqrt(turn[b][None, :] + (self.step[a][:, None] / self.factor[b][None, :] / 2) ** 2)) / 2
+        return estimate + DEVIATIONS * error >= threshold - 1e-5
+
+
+def _encoded(width: int, groups: int):
+    def codes(batches):
         for batch in batches:
-            out = []
-            for row, vector in zip(batch.column(0), batch.column(1)):
+            units, marks, packed = [], [], []
+            for vector in batch.column(1):
                 unit = np.array(vector.as_py(), np.float64)
                 unit /= np.abs(unit).max()
                 unit /= np.linalg.norm(unit)
-                out.append((row.as_py(), unit))
-            ids, units, marks = [i for i, _ in out], [], []
-            for _, unit in out:
-                signs = (unit @ rotations(len(unit), width * groups))[:width * groups] > 0
-                marks.append((signs.reshape(groups, width) @ (1 << np.arange(width))).astype(np.int32))
+                turned = unit @ rotations(len(unit), width * groups + len(unit))
+                marks.append(((turned[:width * groups] > 0).reshape(groups, width) @ (1 << np.arange(width))).astype(np.int32))
+                packed.append(encode(turned[-len(unit):]))  # a rotation of its own
                 units.append(unit.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), batch.column(2), pa.array([len(u) // 8 for u in units], pa.int32()),
-                 pa.array(units, pa.binary()), pa.array([m.tolist() for m in marks], pa.list_(pa.int32()))],
-                names=["id", "copies", "dimension", "unit", "marks"])
-    return keys
-
-
-def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether each unit vector of ``a`` and each of ``b`` have a cosine of ``threshold`` or more."""
-    dimension = a.shape[1]
-    turn = rotations(dimension, dimension)[:, :dimension]
-    turned, other = (a @ turn).astype(np.float32), (b @ turn).astype(np.float32)
-    codes = np.where(turned > 0, np.float32(1), np.float32(-1)) / np.float32(math.sqrt(dimension))
-    factor = np.einsum("ij,ij->i", codes, turned)[:, None]
-    error = DEVIATIONS * np.sqrt(np.maximum(1 - factor ** 2, 0)) / factor / math.sqrt(max(dimension - 1, 1))
-    maybe = codes @ other.T / factor + error >= threshold - 1e-5
-    if maybe.mean() > 0.05:
-        return maybe & (a @ b.T >= threshold)
-    i, j = np.nonzero(maybe)
-    maybe[i, j] = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
-    return maybe
+                [batch.column(0), batch.column(2), pa.array([len(u) // 8 for u in units], pa.int32()), pa.array(units, pa.binary()),
+                 pa.array(packed, pa.binary()), pa.array([m.tolist() for m in marks], pa.list_(pa.int32()))],
+                names=["id", "copies", "dimension", "unit", "code", "marks"])
+    return codes
+
+
+def _blocks(rows: pa.Table):
+    """Positions of all pairs of blocks to compare in one bucket or pair of its parts, and whether both are the same block."""
+    first, second = (rows.column(c)[0].as_py() for c in ("low", "high"))
+    part = np.asarray(rows.column("part"))
+    left = np.flatnonzero(part == first)
+    right = left if first == second else np.flatnonzero(part == second)
+    for i in range(0, len(left), BLOCK):
+        for j in range(i if first == second else 0, len(right), BLOCK):
+            yield left[i:i + BLOCK], right[j:j + BLOCK], first == second and i == j
+
+
+def _undecided(threshold: float):
+    """Keeps the vectors of each bucket that may link with another one there."""
+    def estimate(batches):
+        for rows in whole_groups(batches, 5):
+            if rows.num_rows < 2:
+                continue
+            codes = Codes(rows.column("code").to_pylist(), rows.column("dimension")[0].as_py())
+            open_ = np.zeros(rows.num_rows, bool)
+            for a, b, same in _blocks(rows):
+                maybe = codes.may_link(a, b, threshold)
+                if same:
+                    np.fill_diagonal(maybe, False)
+                open_[a] |= maybe.any(axis=1)
+                open_[b] |= maybe.any(axis=0)
+            if open_.any():
+                yield from rows.drop_columns("code").filter(pa.array(open_)).combine_chunks().to_batches()
+    return estimate
 
 
 def spanning(links: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -104,29 +150,26 @@ def spanning(links: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tup
 
 
 def _compared(threshold: float):
+    """Links of the vectors of each bucket, by exact cosines."""
     def compare(batches):
         for rows in whole_groups(batches, 5):
             if rows.num_rows < 2:
                 continue
-            group, first, second = (rows.column(i)[0].as_py() for i in (1, 3, 4))
-            ids, copies, part = (np.asarray(rows.column(c)) for c in ("id", "copies", "part"))
+            group = rows.column("table")[0].as_py()
+            ids, copies = (np.asarray(rows.column(c)) for c in ("id", "copies"))
             units = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(rows.num_rows, -1)
             marks = np.array(rows.column("marks").to_pylist(), np.int32)
-            left = np.flatnonzero(part == first)
-            right = left if first == second else np.flatnonzero(part == second)
             counts, edges = np.zeros(rows.num_rows, np.int64), []
-            for i in range(0, len(left), BLOCK):
-                for j in range(i if first == second else 0, len(right), BLOCK):
-                    a, b = left[i:i + BLOCK], right[j:j + BLOCK]
-                    links = close_pairs(units[a], units[b], threshold)
-                    if first == second and i == j:
-                        links = np.triu(links, 1)
-                    for earlier in range(group if links.any() else 0):  # pairs that an earlier group of bits has met
-                        links &= marks[a, earlier][:, None] != marks[b, earlier][None, :]
-                    if links.any():
-                        counts[a] += links @ copies[b]
-                        counts[b] += links.T @ copies[a]
-                        edges.extend(spanning(links, ids[a], ids[b]))
+            for a, b, same in _blocks(rows):
+                links = units[a] @ units[b].T >= threshold
+                if same:
+                    links = np.triu(links, 1)
+                for earlier in range(group if links.any() else 0):  # pairs that an earlier group of bits has met
+                    links &= marks[a, earlier][:, None] != marks[b, earlier][None, :]
+                if links.any():
+                    counts[a] += links @ copies[b]
+                    counts[b] += links.T @ copies[a]
+                    edges.extend(spanning(links, ids[a], ids[b]))
             if edges:
                 a, b = (np.concatenate(x) for x in zip(*edges))
                 linked = np.flatnonzero(counts)
@@ -152,17 +195,22 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     groups = cut_lineage(groups)
     width, tables = search_plan(groups.count(), threshold, recall)
     marked = cut_lineage(groups.select("first", "vector", "copies").repartition("first")
-                         .mapInArrow(_bucketed(width, tables), "id long, copies long, dimension int, unit binary, marks array<int>"))
+                         .mapInArrow(_encoded(width, tables), "id long, copies long, dimension int, unit binary, code binary, marks array<int>"))
     keys = ["dimension", "table", "mark"]
-    spread = marked.select("dimension", F.posexplode("marks").alias("table", "mark"), "id", "copies", "unit", "marks")
+    spread = marked.select("dimension", F.posexplode("marks").alias("table", "mark"), "id", "code")
     crowded = (spread.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count("id").alias("n")).where(F.col("n") > SPLIT_ROWS)
                .withColumn("parts", F.ceil(F.col("n") / SPLIT_ROWS).cast("int")).drop("n"))
+    path = fresh_dir(vectors.sparkSession, "crowded-buckets")  # a written table has a known size, so a small one is joined without a shuffle
+    crowded.write.parquet(path)
     same = [F.col(k) == F.col(f"_{k}") for k in keys]
-    parted = (spread.join(cut_lineage(crowded), same, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    parted = (spread.join(vectors.sparkSession.read.schema(crowded.schema).parquet(path), same, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
               .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     order = [*keys, "low", "high"]
-    met = (parted.select(*keys, F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "copies", "unit", "marks")
+    undecided = (parted.select(*keys, F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "code")
+                 .repartition(*order).sortWithinPartitions(*order)
+                 .mapInArrow(_undecided(threshold), "dimension int, table int, mark int, low int, high int, part int, id long"))
+    met = (cut_lineage(undecided).join(marked.select("id", "copies", "unit", "marks"), "id").select(*order, "part", "id", "copies", "unit", "marks")
            .repartition(*order).sortWithinPartitions(*order).mapInArrow(_compared(threshold), "a long, b long, links long"))
     met = cut_lineage(met)
     counts = met.where("links > 0").groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))

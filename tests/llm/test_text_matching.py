@@ -117,6 +117,22 @@ def test_vector_links(spark):
     assert got == {i: (counts[i], component[i]) for i in got}
 
 
+@pytest.mark.parametrize("dimension", [1, 3, 64, 65])
+def test_estimated_cosines(dimension):
+    base = rng.standard_normal((300, dimension))
+    both = np.concatenate([base, base + .45 * rng.standard_normal(base.shape)])
+    unit = both / np.linalg.norm(both, axis=1)[:, None]
+    turned = unit @ embedding_dedup.rotations(dimension, dimension)
+    codes = embedding_dedup.Codes([embedding_dedup.encode(t) for t in turned], dimension)
+    every = np.arange(len(unit))
+    maybe, cosine = codes.may_link(every, every, 0.9), unit @ unit.T
+    assert maybe[cosine >= 0.9].all()
+    if dimension > 60:
+        estimate = np.einsum("ij,ij->i", codes.signs[:300], codes.values[300:])
+        assert abs((estimate - np.diag(cosine[:300, 300:])).mean()) < 0.01
+        assert not maybe[cosine < 0.5].any()
+
+
 @pytest.mark.parametrize("run", [lambda d: simhash_dedup.near_duplicates(d), lambda d: decontaminate.benchmark_hits(d, d, item_id="doc_id"),
                                  lambda d: repeated_text.remove_repeats(d)])
 def test_empty_table(spark, run):
