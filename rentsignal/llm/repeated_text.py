@@ -147,8 +147,18 @@ class SuffixIndex:
         return reduce(DataFrame.unionByName, self.batches)
 
 
+def _again(first: np.ndarray, second: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Whether each string, in ``order``, equals the one before it."""
+    a, b = first[order], second[order]
+    return np.r_[False, (a[1:] == a[:-1]) & (b[1:] == b[:-1])]
+
+
 def _strings(length: int, buckets: int):
-    """Packs the hashes of all strings to compare by bucket."""
+    """Packs the hashes of the strings to compare by bucket.
+
+    A batch sends each string once, so that one in millions of texts does not fill its bucket. Those that the batch
+    itself holds more than once need no comparison and go to buckets below zero.
+    """
     def pack(batches):
         one, two = Hasher(_BASE), Hasher(_OTHER)
         for batch in batches:
@@ -162,24 +172,35 @@ def _strings(length: int, buckets: int):
             if not found:
                 continue
             first, second, ids, start = (np.concatenate(x) for x in zip(*found))
+            second = (second >> np.uint64(32)).astype(np.uint32)
+            order = np.argsort(first)
+            again = _again(first, second, order)
+            known, once = order[again | np.r_[again[1:], False]], order[~again]
+            if len(known):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([-1 - int(first[0] % np.uint64(buckets))], pa.int32()), pa.array([b""]), pa.array([b""]),
+                     pa.array([ids[known].tobytes()]), pa.array([start[known].tobytes()])], names=["bucket", "first", "second", "ids", "starts"])
+            first, second, ids, start = (values[once] for values in (first, second, ids, start))
             bucket = (first >> np.uint64(20)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
             filled = [i for i, part in enumerate(parts) if len(part)]
             columns = [pa.array([values[parts[i]].tobytes() for i in filled], pa.binary())
-                       for values in (first, (second >> np.uint64(32)).astype(np.uint32), ids, start)]
+                       for values in (first, second, ids, start)]
             yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *columns], names=["bucket", "first", "second", "ids", "starts"])
     return pack
 
 
 def _equal_strings(rows):
-    """The strings of a bucket (Arrow table) that it holds more than once."""
+    """The strings of a bucket (Arrow table) that it holds more than once, and all of a bucket below zero."""
     first, second, ids, start = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in
                                  (("first", np.uint64), ("second", np.uint32), ("ids", np.int64), ("starts", np.int64)))
+    if rows.column("bucket")[0].as_py() < 0:
+        return pa.table({"id": ids, "start": start})
     order = np.lexsort((second, first))
-    same = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
-    hit = order[np.r_[same, False] | np.r_[False, same]]
+    again = _again(first, second, order)
+    hit = order[again | np.r_[again[1:], False]]
     return pa.table({"id": ids[hit], "start": start[hit]})
 
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -98,6 +99,24 @@ def test_repeats_are_removed(spark):
         assert sum(s["stop"] - s["start"] for s in got[i]["removed"]) == gone.sum()
 
 
+def test_a_header_of_all_texts(spark):
+    header, texts = "h" + "".join(rng.choice(list("abcdef"), 120)), ["".join(rng.choice(list("uvwxyz"), 90)) for _ in range(400)]
+    got = repeated_text.remove_repeats(documents(spark, [header + t for t in texts]).repartition(5), length=60).collect()
+    assert len(got) == len(texts)
+    for r in got:  # strings that reach into the text by a few characters may occur again as well
+        kept = bytes(r["kept"]).decode()
+        assert texts[r["id"]].endswith(kept) and len(kept) > 80
+
+
+def test_a_batch_sends_each_string_once():
+    raw = "".join(rng.choice(list("abcdef"), 70))
+    cells = [[{"start": 0, "width": 11}]] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array([raw] * 50), pa.array(cells)], names=["id", "text", "cells"])
+    sent = [row for part in repeated_text._strings(60, 4)([batch]) for row in part.to_pylist()]
+    assert sum(len(row["starts"]) // 8 for row in sent if row["bucket"] >= 0) == 11
+    assert sum(len(row["starts"]) // 8 for row in sent if row["bucket"] < 0) == 50 * 11
+
+
 def test_no_text_is_long_enough_to_repeat(spark):
     got = repeated_text.remove_repeats(documents(spark, ["a", "a", None]), length=50).collect()
     assert sorted((r["id"], bytes(r["kept"]), r["removed"]) for r in got) == [(0, b"a", []), (1, b"a", []), (2, b"", [])]
