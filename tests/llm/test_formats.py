@@ -217,3 +217,18 @@ def test_toxicity_on_held_out_rows(spark):
 def test_toxicity_without_labels_scores_the_base_rate(spark):
     none = toxicity.fit(spark.createDataFrame([(1, "a", None)], "doc_id long, text string, toxic int"))
     assert none.add_score(spark.range(1).select(F.lit("x").alias("text")), "text", "score").first()["score"] == 0
+
+
+def test_rewrites_are_found_however_long_the_texts_are():
+    @chat_format.turn_by_turn
+    def forgetful(messages):  # declared to render every turn alone, but forgets the first of more than five
+        return "".join(f"{role}:{text};" for role, text in messages[len(messages) > 5:])
+
+    def rewrites(length):
+        renderer = chat_format.Renderer(forgetful, True)
+        for i in range(7):
+            renderer.add(("user", str(i) * length))  # made-up turns
+        renderer.verify()
+        return [row[5] for row in renderer.ready]
+
+    assert rewrites(1 << 20) == rewrites(3) and any(rewrites(3))
