@@ -1,3 +1,4 @@
+import time
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -104,3 +105,22 @@ def test_drift_measures(spark):
     assert got == {"x": (0.25, 0.0, 0.5, 0.5), "t": (0.0, 0.0, 0.5, 0.5)}
     same = {r["column_name"]: tuple(r)[1:] for r in drift(old, old, ["x", "t"]).collect()}
     assert same == {"x": (0.25, 0.25, 0.0, 0.0), "t": (0.0, 0.0, 0.0, 0.0)}
+
+
+def test_pruning_weighs_only_the_links_that_changed():
+    """A tree of 2^14 leaves whose links all differ; quadratic work would take minutes."""
+    numbers = iter(range(1 << 15))
+
+    def grown(rows: int, depth: int) -> TR.Node:
+        node = TR.Node([float(rows - depth), float(depth)], nid=next(numbers))
+        if depth < 14:
+            node.feature, node.threshold = 0, 0.5
+            node.left, node.right = grown(rows // 2 + depth, depth + 1), grown(rows // 2 - depth, depth + 1)
+        return node
+
+    root = grown(1 << 22, 0)
+    started = time.monotonic()
+    steps = TR.pruning_sequence(root)
+    assert time.monotonic() - started < 20
+    assert TR.subtree_size(root, steps[0][1])[0] == (1 << 14) - 1 and TR.subtree_size(root, steps[-1][1])[0] == 0
+    assert [a for a, _ in steps] == sorted(a for a, _ in steps)
