@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from rentsignal.functions.tags import normalize_tags, tag_tokens
-from rentsignal.functions.text import clean_text, strip_html, word_count
+from rentsignal.functions.text import clean_text, stop_word_pattern, strip_html, word_count
 
 STOP = ["a", "it", "it's", "the", "is", "w"]
 
@@ -35,6 +35,13 @@ def test_longer_stop_word_wins(spark):
     assert out.split() == ["here"]
 
 
+def test_stop_words_share_their_beginnings(spark):
+    words = ["a", "an", "and", "any", "he", "he'd", "\\E"]
+    assert stop_word_pattern(words).count("\\Qa\\E") == 1
+    out = _one(spark, clean_text(F.col("s"), words), "an ant and andy, any he'd he'dd he")
+    assert out.split() == ["ant", "andy", "he", "dd"]
+
+
 def test_normalize_tags_example(spark):
     tags = ["Hardwood Floors", "Pre-War", "Laundry in Building", "Laundry In Unit"]
     out = _one(spark, normalize_tags(F.col("s")), tags, "s array<string>")
