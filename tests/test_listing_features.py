@@ -3,12 +3,15 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentsignal.functions.rows import CITY_CENTRE, CLASSES
 from rentsignal.operators import features as feat
 from rentsignal.operators import logit as L
 from rentsignal.operators import metrics as M
+from rentsignal.operators import newton_logit as NL
 from rentsignal.operators import profile as P
 
 LISTINGS = [  # Saturday and Monday
@@ -89,3 +92,29 @@ def test_cross_validation_judges_rows_left_out(spark):
     rows = [(float(i % 3), i % 5 + 1, float(i % 3) + (i % 7) / 10) for i in range(150)]
     found = L.cross_validated_accuracy(spark.createDataFrame(rows, "label double, fold int, x double"), ["x"], CLASSES, folds=5)
     assert [(f, n) for f, n, _ in found] == [(f, 30) for f in range(1, 6)] and all(a == 1 for *_, a in found)
+
+
+def test_folds_are_judged_by_logits_of_the_other_folds(spark, monkeypatch):
+    """The same predictions as from one fit a fold, in few passes over the rows for all folds together."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 2))
+    y = (x @ [[0.0, 1.5, -1.0], [0.0, 0.5, 1.0]] + rng.gumbel(size=(600, 3))).argmax(axis=1)
+    fold, sum_by_fold, passes = rng.integers(1, 5, 600), NL._by_fold, []
+    monkeypatch.setattr(NL, "_by_fold", lambda *args: passes.append(1) or sum_by_fold(*args))
+    rows = spark.createDataFrame([(float(c), int(f), float(a), float(b), float(a + b)) for c, f, (a, b) in zip(y, fold, x)],
+                                 "label double, fold int, a double, b double, both double")
+    found = L.cross_validated_accuracy(rows, ["a", "b", "both"], CLASSES, folds=4)
+    for f, n, accuracy in found:
+        train = rows.where(F.col("fold") != f).select(F.array("a", "b").alias("x"), "label")
+        fitted = NL.fit(NL.pack_matrix(train, "x", "label"), np.arange(3), 3)
+        scores = np.c_[np.zeros(600), np.c_[np.ones(600), x] @ fitted.coefficients.T][fold == f]
+        assert n == (fold == f).sum() and accuracy == pytest.approx((scores.argmax(axis=1) == y[fold == f]).mean())
+    assert len(passes) <= 15
+
+
+def test_features_are_chosen_from_rows_packed_once(spark):
+    rows = [(float(i % 3), i % 5 + 1, float(i % 3), float(i % 2) if i % 4 else None) for i in range(150)]
+    packed = L.pack_folds(spark.createDataFrame(rows, "label double, fold int, tells double, noise double"), ["noise", "tells"])
+    assert all(a == 1 for *_, a in L.folded_accuracy(packed, ["tells"], CLASSES, folds=5))
+    assert all(a < 0.7 for *_, a in L.folded_accuracy(packed, ["noise"], CLASSES, folds=5))
+    assert all(a == 1 for *_, a in L.folded_accuracy(packed, ["noise", "tells"], CLASSES, folds=5))
