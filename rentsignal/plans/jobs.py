@@ -11,6 +11,7 @@ import json
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import forests as FR
 from ..operators.sampling import stratified_split
 from . import features, scoring, text
 from .context import Context
@@ -74,7 +75,7 @@ def load_logit(spark: SparkSession, data_dir: str, path: str) -> scoring.LogitSc
 def save_trees(spark: SparkSession, data_dir: str, out: str) -> None:
     """The forest on the training part (groups of trees, and the features in order with their bins' upper ends), and the pruned classification tree as a table of leaf rules."""
     run = ForestRun(spark, data_dir)
-    _write(run.model.table, f"{out}/forest/trees")
+    FR.write_groups(run.model.table, f"{out}/forest/trees", mode="overwrite")
     _write(spark.createDataFrame([(f, cuts.tolist()) for f, cuts in zip(run.features, run.train.cuts)], "feature string, cuts array<double>"),
            f"{out}/forest/features")
     _write(cart_leaf_rules(spark, data_dir), f"{out}/tree_leaves")
